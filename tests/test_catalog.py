@@ -89,3 +89,18 @@ def test_title_key_ignores_case_space_and_form(spark):
     got = {r.title_key: (r.variants, r.listings)
            for r in catalog.near_duplicate_titles(df).collect()}
     assert got == {"mug set": (3, 3), "lamp": (2, 2)}
+
+
+def test_roundtrip_keeps_text_and_values(spark, sf_small, duck):
+    df = catalog.catalog_csv_roundtrip(spark, sf_small)
+    expected = duck.execute(load_sql("catalog_csv_roundtrip")).fetchall()
+    assert_same_rows([tuple(r) for r in df.collect()], expected, df.columns)
+
+
+def test_roundtrip_of_awkward_text(spark, tmp_path):
+    # Made-up cells with padding, quotes, commas, line breaks and non-Latin text.
+    rows = [("  padded  ", 1.5), ('say "hi", twice', -0.25), ("line\nbreak\r\nhere", 1e-12),
+            ("日本語 ünïcode", None), (None, 3.0)]
+    df = spark.createDataFrame(rows, "t string, x double")
+    back = catalog.csv_roundtrip(spark, df, str(tmp_path / "out.csv"))
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
