@@ -77,7 +77,7 @@ def load_customer_batches(spark: SparkSession, batches: DataFrame, customers_pat
         decisions = B.judge_batches(pending, stored)
         decisions.write.mode("append").parquet(log_path)
         sync_accepted_rows(spark, pending, customers_path, log_path)
-    return spark.read.schema(DECISION_SCHEMA).parquet(log_path)
+    return _read_or_empty(spark, log_path, DECISION_SCHEMA)
 
 
 def customer_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
