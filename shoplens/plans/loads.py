@@ -68,8 +68,9 @@ def load_customer_batches(spark: SparkSession, batches: DataFrame, customers_pat
         initial_customers.select(*B.CUSTOMER_COLUMNS).write.mode("overwrite").parquet(
             customers_path)
     rows = B.distinct_rows(batches)
-    # Finish the appends of an earlier run that stopped after logging.
-    sync_accepted_rows(spark, rows, customers_path, log_path)
+    if has_data(spark, log_path):
+        # Finish the appends of an earlier run that stopped after logging.
+        sync_accepted_rows(spark, rows, customers_path, log_path)
     log = _read_or_empty(spark, log_path, DECISION_SCHEMA)
     pending = rows.join(log.select("batch_id"), "batch_id", "left_anti").checkpoint(eager=True)
     if not pending.isEmpty():

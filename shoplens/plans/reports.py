@@ -41,7 +41,11 @@ def _date(value: str | _dt.date) -> Column:
 
 
 def lines_once(items: DataFrame) -> DataFrame:
-    """Order lines with each ``item_id`` kept once (copies are identical)."""
+    """Order lines with each ``item_id`` kept once (copies are identical).
+
+    Because copies are identical, filters on any line column may be applied
+    before this step, which keeps filtered-out lines out of the shuffle.
+    """
     return items.dropDuplicates(["item_id"])
 
 
@@ -360,8 +364,8 @@ def order_total_mismatches(orders: DataFrame, items: DataFrame) -> DataFrame:
     total against a value differs, null against null does not.
     """
     per_order = (
-        lines_once(items.select("item_id", "order_id", "quantity", "unit_price"))
-        .where(F.col("order_id").isNotNull())
+        lines_once(items.select("item_id", "order_id", "quantity", "unit_price")
+                   .where(F.col("order_id").isNotNull()))
         .groupBy("order_id")
         .agg(
             F.sum(_line_value()).alias("_sum"),
@@ -389,8 +393,8 @@ def category_monthly_revenue(items: DataFrame, orders: DataFrame,
     and the product dimension is joined last on the already-reduced rows.
     """
     per_order_product = (
-        lines_once(items.select("item_id", "order_id", "product_id", "quantity", "unit_price"))
-        .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+        lines_once(items.select("item_id", "order_id", "product_id", "quantity", "unit_price")
+                   .where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()))
         .groupBy("order_id", "product_id")
         .agg(
             F.sum("quantity").alias("_units"),
@@ -416,8 +420,8 @@ def category_monthly_revenue(items: DataFrame, orders: DataFrame,
 
 def product_units_vs_stock(products: DataFrame, items: DataFrame) -> DataFrame:
     units = (
-        lines_once(items.select("item_id", "product_id", "quantity"))
-        .where(F.col("product_id").isNotNull())
+        lines_once(items.select("item_id", "product_id", "quantity")
+                   .where(F.col("product_id").isNotNull()))
         .groupBy("product_id")
         .agg(F.sum("quantity").alias("_units"))
     )
@@ -435,8 +439,8 @@ def product_units_vs_stock(products: DataFrame, items: DataFrame) -> DataFrame:
 def line_discount_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
     discounted = F.col("discount_pct") > 0
     per_product = (
-        lines_once(items.select("item_id", "product_id", "discount_pct"))
-        .where(F.col("product_id").isNotNull())
+        lines_once(items.select("item_id", "product_id", "discount_pct")
+                   .where(F.col("product_id").isNotNull()))
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("_lines"),
