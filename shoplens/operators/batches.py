@@ -144,20 +144,35 @@ def conformed_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _own_faults(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Batch ids with a fault of their own or a clash with the stored table."""
+# Reasons a batch is rejected on its own, in the order they are reported.
+OWN_FAULTS = ("type_violation", "missing_required", "id_repeated_in_batch",
+              "email_repeated_in_batch", "id_already_stored", "email_already_stored")
+CLASH_WITH_ACCEPTED = "clash_with_accepted_batch"
+
+
+def own_faults(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """(batch_id, reason) for every fault a batch has on its own or against ``stored``."""
     type_bad = F.exists(F.array(*[bad for _, bad in _type_failures()]), lambda x: x)
     missing = F.exists(F.array(*[F.col(c).isNull() for c in REQUIRED]), lambda x: x)
-    row_faults = rows.where(type_bad | missing).select("batch_id")
+    row_faults = rows.select(
+        "batch_id",
+        F.explode(F.filter(F.array(
+            F.when(type_bad, F.lit("type_violation")),
+            F.when(missing, F.lit("missing_required")),
+        ), lambda x: x.isNotNull())).alias("reason"))
     keyed = rows.select("batch_id", parsed_customer_id().alias("_cid"), "email")
     id_repeats = (keyed.where(F.col("_cid").isNotNull()).groupBy("batch_id", "_cid").count()
-                  .where(F.col("count") > 1).select("batch_id"))
+                  .where(F.col("count") > 1)
+                  .select("batch_id", F.lit("id_repeated_in_batch").alias("reason")))
     email_repeats = (keyed.where(F.col("email").isNotNull()).groupBy("batch_id", "email").count()
-                     .where(F.col("count") > 1).select("batch_id"))
+                     .where(F.col("count") > 1)
+                     .select("batch_id", F.lit("email_repeated_in_batch").alias("reason")))
     stored_ids = stored.select(F.col("customer_id").alias("_cid"))
     stored_emails = stored.where(F.col("email").isNotNull()).select("email")
-    id_clash = keyed.join(stored_ids, "_cid", "left_semi").select("batch_id")
-    email_clash = keyed.join(stored_emails, "email", "left_semi").select("batch_id")
+    id_clash = keyed.join(stored_ids, "_cid", "left_semi").select(
+        "batch_id", F.lit("id_already_stored").alias("reason"))
+    email_clash = keyed.join(stored_emails, "email", "left_semi").select(
+        "batch_id", F.lit("email_already_stored").alias("reason"))
     return (row_faults.unionByName(id_repeats).unionByName(email_repeats)
             .unionByName(id_clash).unionByName(email_clash).distinct())
 
@@ -214,7 +229,7 @@ def judge_batches(rows: DataFrame, stored: DataFrame) -> DataFrame:
     an earlier accepted batch.
     """
     counts = rows.groupBy("batch_id").agg(F.count(F.lit(1)).alias("row_count"))
-    faulty = _own_faults(rows, stored)
+    faulty = own_faults(rows, stored).select("batch_id").distinct()
     candidates = rows.join(faulty, "batch_id", "left_anti")
     keys = candidates.select(
         "batch_id",
@@ -229,3 +244,20 @@ def judge_batches(rows: DataFrame, stored: DataFrame) -> DataFrame:
                              .alias("key"))))
     return counts.join(resolved, "batch_id", "left").select(
         "batch_id", "row_count", F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"))
+
+
+def decision_reasons(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each batch's decision with the first rule a rejected batch breaks.
+
+    (batch_id, row_count, accepted, reason): reason is null for an accepted
+    batch, the first of :data:`OWN_FAULTS` that applies, or
+    'clash_with_accepted_batch' when only an earlier accepted batch stands in
+    the way.
+    """
+    rank = F.array_position(F.array(*[F.lit(r) for r in OWN_FAULTS]), F.col("reason"))
+    first = own_faults(rows, stored).groupBy("batch_id").agg(
+        F.min_by("reason", rank).alias("_own"))
+    return judge_batches(rows, stored).join(first, "batch_id", "left").select(
+        "batch_id", "row_count", "accepted",
+        F.when(~F.col("accepted"), F.coalesce(F.col("_own"), F.lit(CLASH_WITH_ACCEPTED)))
+        .alias("reason"))

@@ -93,6 +93,15 @@ def customer_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         f"{work}/decisions", initial_customers=read_table(spark, tables_dir, "customers"))
 
 
+def customer_batch_decision_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each stored batch's load decision and, if rejected, the first rule it breaks.
+
+    Judged as :func:`customer_batch_load` judges them, against the stored
+    customers, without writing anything.
+    """
+    return B.decision_reasons(_rows(spark, tables_dir), read_table(spark, tables_dir, "customers"))
+
+
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return B.distinct_rows(read_table(spark, tables_dir, BATCH_TABLE))
 

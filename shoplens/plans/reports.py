@@ -240,9 +240,22 @@ def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    return customers.select("customer_id", "first_name", "last_name").join(
-        orders.select("customer_id", "order_id", "status"), "customer_id", "left"
-    ).select("customer_id", "first_name", "last_name", "order_id", "status")
+    """Every customer with each order; customers without orders once, with nulls.
+
+    Written as an inner join plus the customers without any order, rather
+    than a left outer join: a bulk buyer's orders sit on the non-preserved
+    side of a left join, which adaptive execution cannot split, while the
+    inner join's skewed side can be split, and the anti join only needs the
+    distinct customer ids of the orders.
+    """
+    people = customers.select("customer_id", "first_name", "last_name")
+    matched = orders.select("customer_id", "order_id", "status").join(people, "customer_id")
+    ordering = orders.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    without = people.join(ordering, "customer_id", "left_anti").select(
+        "customer_id", "first_name", "last_name",
+        F.lit(None).cast("long").alias("order_id"), F.lit(None).cast("string").alias("status"))
+    return matched.select("customer_id", "first_name", "last_name", "order_id", "status"
+                          ).unionByName(without)
 
 
 def order_line_details(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:

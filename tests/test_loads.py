@@ -158,3 +158,13 @@ def test_omitted_default_and_explicit_null(spark):
     S.checked_append(spark, explicit, S.CUSTOMERS, root)
     got = {r.customer_id: r.is_premium for r in S.read_stored(spark, root, S.CUSTOMERS).collect()}
     assert got == {1: False, 2: None}
+
+
+def test_decision_reasons_agree_with_load(spark, sf_small):
+    reasons = {r.batch_id: (r.row_count, r.accepted, r.reason)
+               for r in loads.customer_batch_decision_reasons(spark, sf_small).collect()}
+    decisions = sequential_decisions(sf_small)
+    assert {b: (n, a) for b, (n, a, _) in reasons.items()} == decisions
+    for n, accepted, reason in reasons.values():
+        assert (reason is None) == accepted
+        assert accepted or reason in B.OWN_FAULTS + (B.CLASH_WITH_ACCEPTED,)
