@@ -13,9 +13,20 @@ from pyspark.sql import functions as F
 from shoplens.sources.csv import qcol
 
 
-def repeated_values(df: DataFrame, key: str, count_name: str = "count") -> DataFrame:
-    """Values of ``key`` held by more than one row; all nulls form one group."""
-    return df.groupBy(qcol(key)).agg(F.count(F.lit(1)).alias(count_name)).where(
+def _keyed(key: str, collation: str | None) -> Column:
+    c = qcol(key)
+    return F.collate(c, collation).alias(key) if collation else c
+
+
+def repeated_values(df: DataFrame, key: str, count_name: str = "count",
+                    collation: str | None = None) -> DataFrame:
+    """Values of ``key`` held by more than one row; all nulls form one group.
+
+    Text compares exactly by default; a ``collation`` such as
+    ``'UNICODE_CI_AI'`` makes values differing only in case or accents equal
+    (such keys fall back from hash to sort aggregation).
+    """
+    return df.groupBy(_keyed(key, collation)).agg(F.count(F.lit(1)).alias(count_name)).where(
         F.col(count_name) > 1)
 
 
@@ -26,12 +37,12 @@ def primary_key_violations(df: DataFrame, key: str, count_name: str = "row_count
 
 
 def unique_violations(stored: DataFrame | None, batch: DataFrame, key: str,
-                      count_name: str = "count") -> DataFrame:
-    """Non-null values repeated within the batch or already in ``stored``."""
+                      count_name: str = "count", collation: str | None = None) -> DataFrame:
+    """Non-null values repeated within the batch or already in ``stored``; nulls never clash."""
     values = batch.select(qcol(key).alias(key))
     if stored is not None:
         values = values.unionByName(stored.select(qcol(key).alias(key)))
-    return repeated_values(values.where(F.col(key).isNotNull()), key, count_name)
+    return repeated_values(values.where(F.col(key).isNotNull()), key, count_name, collation)
 
 
 def rows_matching(df: DataFrame, predicate: Column) -> DataFrame:

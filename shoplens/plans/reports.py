@@ -53,8 +53,15 @@ def lines_once(items: DataFrame) -> DataFrame:
 # Filters and scans
 # ---------------------------------------------------------------------------
 
-def orders_with_status(orders: DataFrame, status: str = "Delivered") -> DataFrame:
-    """Orders whose status equals ``status`` exactly; null never matches."""
+def orders_with_status(orders: DataFrame, status: str = "Delivered",
+                       collation: str | None = None) -> DataFrame:
+    """Orders whose status equals ``status``; null never matches.
+
+    Exact by default (the comparison pushes down into the Parquet scan); with
+    a ``collation`` such as ``'UNICODE_CI'`` case variants match too.
+    """
+    if collation:
+        return orders.where(F.collate(F.col("status"), collation) == F.lit(status))
     return orders.where(F.col("status") == F.lit(status))
 
 

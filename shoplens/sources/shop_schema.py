@@ -110,14 +110,29 @@ def table_location(root: str, spec: TableSpec) -> str:
     return f"{root.rstrip('/')}/{spec.name}"
 
 
-def create_shop_database(spark: SparkSession, root: str) -> dict[str, str]:
-    """Create the four empty, typed shop tables under ``root`` (skipping existing ones)."""
+def create_shop_database(spark: SparkSession, root: str,
+                         database: str | None = None) -> dict[str, str]:
+    """Create the four empty, typed shop tables under ``root`` (skipping existing ones).
+
+    With ``database``, the database is also created in the session catalog
+    and each table is registered there as a Parquet table over its folder,
+    so it can be queried by name (``SELECT * FROM shop.orders``).
+    """
     locations = {}
     for spec in SHOP_SCHEMA:
         path = table_location(root, spec)
         if not path_exists(spark, path):
             spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
         locations[spec.name] = path
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for spec in SHOP_SCHEMA:
+            name = f"`{database}`.`{spec.name}`"
+            if not spark.catalog.tableExists(f"{database}.{spec.name}"):
+                spark.catalog.createTable(f"{database}.{spec.name}", path=locations[spec.name],
+                                          source="parquet", schema=spec.schema)
+            else:
+                spark.sql(f"REFRESH TABLE {name}")
     return locations
 
 
