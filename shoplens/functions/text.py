@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
-
 
-def normalize_title(text: str | None) -> str | None:
-    """NFKC form, full lower case, outer white space removed, inner runs as one space."""
-    if text is None:
-        return None
-    return " ".join(unicodedata.normalize("NFKC", text).lower().split())
+# Runs of white space: Unicode White_Space plus the four information
+# separators U+001C..U+001F, which text splitting also treats as spaces.
+WHITE_SPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
 
-@F.pandas_udf(StringType())
-def _title_key_batch(titles: pd.Series) -> pd.Series:
-    return titles.map(normalize_title, na_action="ignore")
+def nfkc(c: Column) -> Column:
+    """Unicode NFKC form, computed in the JVM by ICU (bundled with Spark)."""
+    return F.call_function("java_method", F.lit("com.ibm.icu.text.Normalizer"),
+                           F.lit("compose"), c, F.lit(True))
 
 
 def title_key(c: str | Column) -> Column:
-    """Comparison key of a title (Arrow-batched; Spark has no NFKC built in)."""
-    return _title_key_batch(F.col(c) if isinstance(c, str) else c)
+    """Comparison key of a title.
+
+    NFKC form, full lower case, leading and trailing white space removed and
+    every inner run of white space (line breaks included) turned into one
+    space. Built from JVM expressions, so no Python worker is involved.
+    """
+    text = F.col(c) if isinstance(c, str) else c
+    collapsed = F.regexp_replace(F.lower(nfkc(text)), WHITE_SPACE_RUN, " ")
+    return F.when(text.isNotNull(), F.trim(collapsed))

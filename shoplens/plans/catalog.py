@@ -67,7 +67,8 @@ def near_duplicate_titles(typed: DataFrame) -> DataFrame:
     """Title keys shared by two or more different raw titles.
 
     Raw titles are first reduced to distinct values with their row counts, so
-    the key (computed in Arrow batches) is evaluated once per distinct title.
+    the key is computed once per distinct title and the second aggregate only
+    sees one row per raw title.
     """
     per_title = typed.where(F.col("title").isNotNull()).groupBy("title").agg(
         F.count(F.lit(1)).alias("_rows"))

@@ -1,8 +1,12 @@
 """Catalog typing, profiling and cleaning against plain SQL and hand-built rows."""
 
+import unicodedata
+
 import pytest
 from pyspark.sql import functions as F
 
+from shoplens.functions.text import title_key
+
 from shoplens.operators import clean, profile
 from shoplens.plans import catalog
 from shoplens.plans.oracle_sql import load_sql, sql_names
@@ -104,3 +108,34 @@ def test_roundtrip_of_awkward_text(spark, tmp_path):
     df = spark.createDataFrame(rows, "t string, x double")
     back = catalog.csv_roundtrip(spark, df, str(tmp_path / "out.csv"))
     assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def _python_title_key(text):
+    return " ".join(unicodedata.normalize("NFKC", text).lower().split())
+
+
+def test_title_key_matches_python_rule_on_stored_titles(spark, sf_small):
+    titles = [r.title for r in catalog.typed_catalog(spark, sf_small)
+              .select("title").distinct().collect() if r.title is not None]
+    df = spark.createDataFrame([(t,) for t in titles], "title string")
+    got = {r.title: r.k for r in df.select("title", title_key("title").alias("k")).collect()}
+    assert all(got[t] == _python_title_key(t) for t in titles)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_near_duplicate_titles_match_brute_force(spark, data_root, folder):
+    from collections import Counter, defaultdict
+
+    tables = f"{data_root}/{folder}"
+    titles = [r.title for r in catalog.typed_catalog(spark, tables).select("title").collect()
+              if r.title is not None]
+    rows = Counter()
+    variants = defaultdict(set)
+    for t in titles:
+        k = _python_title_key(t)
+        rows[k] += 1
+        variants[k].add(t)
+    expected = {k: (len(v), rows[k]) for k, v in variants.items() if len(v) >= 2}
+    got = {r.title_key: (r.variants, r.listings)
+           for r in catalog.catalog_near_duplicate_titles(spark, tables).collect()}
+    assert got == expected
