@@ -10,7 +10,7 @@ from shoplens.functions.text import title_key
 from shoplens.operators import clean, profile
 from shoplens.plans import catalog
 from shoplens.plans.oracle_sql import load_sql, sql_names
-from shoplens.sources.csv import type_cells
+from shoplens.sources.csv import read_csv, type_cells
 
 from helpers import assert_same_rows, duck_connection
 
@@ -139,3 +139,48 @@ def test_near_duplicate_titles_match_brute_force(spark, data_root, folder):
     got = {r.title_key: (r.variants, r.listings)
            for r in catalog.catalog_near_duplicate_titles(spark, tables).collect()}
     assert got == expected
+
+
+def _write_text(path, text):
+    with open(path, "w", encoding="utf-8") as f:
+        f.write(text)
+
+
+def test_read_csv_edge_cases(spark, tmp_path):
+    # Made-up file: quoted newline and comma, padding, NaN token, dotted header, all-null column.
+    path = tmp_path / "edge.csv"
+    _write_text(path, 'title,price.usd,empty,flag,n\n'
+                      '"two\nlines, here",1.5,,True,1\n'
+                      '  padded  ,NaN,NA,False,2\n'
+                      'plain,-2e3,,True,3\n')
+    df = read_csv(spark, str(path))
+    assert dict(df.dtypes) == {"title": "string", "price.usd": "double", "empty": "double",
+                               "flag": "boolean", "n": "bigint"}
+    rows = sorted(df.collect(), key=lambda r: r["n"])
+    assert rows[0]["title"] == "two\nlines, here"
+    assert rows[1]["title"] == "  padded  " and rows[1]["price.usd"] is None
+    assert rows[2]["price.usd"] == -2000.0
+    assert all(r["empty"] is None for r in rows)
+    nulls = {r.column_name: r.null_count for r in profile.null_counts(df).collect()}
+    assert nulls == {"title": 0, "price.usd": 1, "empty": 3, "flag": 0, "n": 0}
+
+
+def test_read_csv_header_only(spark, tmp_path):
+    path = tmp_path / "header.csv"
+    _write_text(path, "a,b\n")
+    df = read_csv(spark, str(path))
+    assert df.columns == ["a", "b"] and df.count() == 0
+
+
+def test_export_job_from_file_to_file(spark, tmp_path):
+    # Made-up catalog file; the export replaces earlier output and reruns give the same rows.
+    src = tmp_path / "in.csv"
+    _write_text(src, "title,brand,rating,ratings_count,initial_price,final_price\n"
+                     "mug,acme,4.5,10,100,90\nmug,acme,4.5,10,100,90\n"
+                     "lamp,zen,4.0,20,200,150\nlamp,zen,,20,200,150\n"
+                     '"rug, ""large""",NA,3.0,,400,300\n,bolt,4.0,3,N/A,50\n')
+    out = str(tmp_path / "out.csv")
+    first = sorted(tuple(r) for r in catalog.export_clean_catalog(spark, str(src), out).collect())
+    again = sorted(tuple(r) for r in catalog.export_clean_catalog(spark, str(src), out).collect())
+    assert first == again and len(first) == 4
+    assert sorted(r[-1] for r in first) == [600.0, 1000.0, 4000.0, 5040.0]
