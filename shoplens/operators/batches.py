@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.quality import null_in_required
+from shoplens.session import ensure_checkpoint_dir
 
 ROW_KEY = ["batch_id", "row_no"]
 TEXT_LIMITS = {"first_name": 50, "last_name": 50, "email": 100, "city": 50, "state": 50}
@@ -185,7 +186,7 @@ def _resolve_cross_batch(keys: DataFrame, max_rounds: int = 10_000) -> DataFrame
     over the (batch, key) table; the loop ends when no batch is undecided,
     which takes as many rounds as the longest chain of clashing batches.
     """
-    spark = keys.sparkSession
+    ensure_checkpoint_dir(keys.sparkSession)
     sharing = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_holders")).where(
         F.col("_holders") > 1).select("key")
     contested = keys.join(sharing, "key", "left_semi")

@@ -15,9 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(node, component) for every node in ``edges``; component = smallest node id."""
+    ensure_checkpoint_dir(edges.sparkSession)
     edges = edges.select("node", "key").distinct().checkpoint(eager=True)
     labels = edges.groupBy("node").agg(F.min("node").alias("label"))
     labels = labels.checkpoint(eager=True)

@@ -8,9 +8,11 @@ count, not by the data) turns those local numbers into global positions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.session import ensure_checkpoint_dir
+
 
 def add_position(df: DataFrame, order: list[Column], name: str = "position",
                  num_partitions: int | None = None) -> DataFrame:
@@ -22,6 +24,7 @@ def add_position(df: DataFrame, order: list[Column], name: str = "position",
     come from one materialization, and lost executors recompute from it.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (
         df.repartitionByRange(n, *order)
@@ -34,8 +37,6 @@ def add_position(df: DataFrame, order: list[Column], name: str = "position",
     # and the row's index within the partition in the lower 33 bits.
     local_index = F.col("_local") - F.shiftleft(F.col("_part").cast("long"), 33)
     counts = sorted_rows.groupBy("_part").agg(F.count("*").alias("_n"))
-    from pyspark.sql import Window
-
     # One row per partition: a single-task window over it is cheap.
     offsets = counts.select(
         "_part",

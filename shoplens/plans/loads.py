@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators import batches as B
-from shoplens.session import fresh_work_dir
+from shoplens.session import ensure_checkpoint_dir, fresh_work_dir
 from shoplens.sources import shop_schema as S
 from shoplens.sources.storage import has_data
 from shoplens.sources.tables import BATCH_TABLE, read_table
@@ -62,6 +62,7 @@ def load_customer_batches(spark: SparkSession, batches: DataFrame, customers_pat
     reruns) are skipped. Each remaining batch is judged whole, in ascending
     batch_id, against the table plus the batches accepted before it.
     """
+    ensure_checkpoint_dir(spark)
     if not has_data(spark, customers_path):
         if initial_customers is None:
             raise ValueError(f"no customers table at {customers_path}")
