@@ -141,7 +141,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         c = qcol(f.name)
         value = F.when(~is_missing(c), c)
         if isinstance(f.dataType, T.BooleanType):
-            value = value == F.lit("True")
+            value = (F.when(value.isin("True", "true", "TRUE"), F.lit(True))
+                     .when(value.isin("False", "false", "FALSE"), F.lit(False)))
         elif not isinstance(f.dataType, T.StringType):
             value = value.cast(types[f.name])
         out.append(value.alias(f.name))
@@ -152,7 +153,13 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write all rows and columns as CSV with a header, replacing ``path``.
 
     Every value is quoted, so padding, commas, quotes and line breaks come
-    back unchanged; null is written as an empty unquoted cell. Each task
-    writes its own part file; there is no index column.
+    back unchanged; null is written as an empty unquoted cell. Booleans are
+    written as ``True``/``False`` so that reading the file infers them again.
+    Each task writes its own part file; there is no index column.
     """
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    cols = [
+        F.when(qcol(f.name), F.lit("True")).when(~qcol(f.name), F.lit("False")).alias(f.name)
+        if isinstance(f.dataType, T.BooleanType) else qcol(f.name)
+        for f in df.schema.fields
+    ]
+    df.select(*cols).write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)

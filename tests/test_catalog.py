@@ -184,3 +184,11 @@ def test_export_job_from_file_to_file(spark, tmp_path):
     again = sorted(tuple(r) for r in catalog.export_clean_catalog(spark, str(src), out).collect())
     assert first == again and len(first) == 4
     assert sorted(r[-1] for r in first) == [600.0, 1000.0, 4000.0, 5040.0]
+
+
+def test_roundtrip_keeps_booleans_and_their_inferred_type(spark, tmp_path):
+    df = spark.createDataFrame([(True, 1), (False, 2)], "flag boolean, n bigint")
+    back = catalog.csv_roundtrip(spark, df, str(tmp_path / "b.csv"))
+    assert sorted(map(tuple, back.collect())) == [(False, 2), (True, 1)]
+    inferred = read_csv(spark, str(tmp_path / "b.csv"))
+    assert dict(inferred.dtypes) == {"flag": "boolean", "n": "bigint"}
