@@ -10,7 +10,7 @@ characters and email at most 100, the join date is a real calendar date,
 ``is_premium`` defaults to false when the column is omitted, and id and
 email are unique.
 
-:func:`judge_batches` decides which batches are appended. Batches are judged
+:func:`decide_batches` decides which batches are appended. Batches are decided
 in ascending ``batch_id`` against the stored table plus every batch accepted
 before, which is a sequential rule; it is evaluated here without a loop over
 batches: a batch with a fault of its own or a clash with the stored table is
@@ -220,7 +220,7 @@ def _resolve_cross_batch(keys: DataFrame, max_rounds: int = 10_000) -> DataFrame
     return state.select("batch_id", (F.col("status") == "A").alias("accepted"))
 
 
-def judge_batches(rows: DataFrame, stored: DataFrame) -> DataFrame:
+def decide_batches(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Decide each batch: (batch_id, row_count, accepted).
 
     ``rows`` are distinct batch rows; ``stored`` is the customers table the
@@ -258,7 +258,7 @@ def decision_reasons(rows: DataFrame, stored: DataFrame) -> DataFrame:
     rank = F.array_position(F.array(*[F.lit(r) for r in OWN_FAULTS]), F.col("reason"))
     first = own_faults(rows, stored).groupBy("batch_id").agg(
         F.min_by("reason", rank).alias("_own"))
-    return judge_batches(rows, stored).join(first, "batch_id", "left").select(
+    return decide_batches(rows, stored).join(first, "batch_id", "left").select(
         "batch_id", "row_count", "accepted",
         F.when(~F.col("accepted"), F.coalesce(F.col("_own"), F.lit(CLASH_WITH_ACCEPTED)))
         .alias("reason"))

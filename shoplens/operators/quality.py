@@ -1,7 +1,7 @@
 """Data quality checks. Each returns the offending rows or keys; empty is a pass.
 
 Keys are counted with partial aggregation, so a key held by a third of the
-table is collapsed map-side; reference checks are anti joins, which never
+table is collapsed map-side; foreign-key checks are anti joins, which never
 multiply rows.
 """
 

@@ -38,7 +38,7 @@ def sync_accepted_rows(spark: SparkSession, rows: DataFrame, customers_path: str
                        log_path: str) -> None:
     """Append rows of logged, accepted batches that the table does not hold yet.
 
-    Accepted rows carry ids that were new when judged, so "not held yet" is
+    Accepted rows carry ids that were new when decided, so "not held yet" is
     an anti join on customer_id; running this twice appends nothing.
     """
     log = _read_or_empty(spark, log_path, DECISION_SCHEMA)
@@ -54,12 +54,12 @@ def sync_accepted_rows(spark: SparkSession, rows: DataFrame, customers_path: str
 
 def load_customer_batches(spark: SparkSession, batches: DataFrame, customers_path: str,
                           log_path: str, initial_customers: DataFrame | None = None) -> DataFrame:
-    """Judge and append customer batches; returns the decision log.
+    """Decide and append customer batches; returns the decision log.
 
     ``customers_path`` is the customers table (created from
     ``initial_customers`` when it does not exist yet); ``log_path`` holds
     one decision per batch. Batches already in the log (second deliveries,
-    reruns) are skipped. Each remaining batch is judged whole, in ascending
+    reruns) are skipped. Each remaining batch is decided whole, in ascending
     batch_id, against the table plus the batches accepted before it.
     """
     ensure_checkpoint_dir(spark)
@@ -76,7 +76,7 @@ def load_customer_batches(spark: SparkSession, batches: DataFrame, customers_pat
     pending = rows.join(log.select("batch_id"), "batch_id", "left_anti").checkpoint(eager=True)
     if not pending.isEmpty():
         stored = spark.read.schema(CUSTOMER_SCHEMA).parquet(customers_path)
-        decisions = B.judge_batches(pending, stored)
+        decisions = B.decide_batches(pending, stored)
         decisions.write.mode("append").parquet(log_path)
         sync_accepted_rows(spark, pending, customers_path, log_path)
     return _read_or_empty(spark, log_path, DECISION_SCHEMA)
@@ -97,7 +97,7 @@ def customer_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customer_batch_decision_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each stored batch's load decision and, if rejected, the first rule it breaks.
 
-    Judged as :func:`customer_batch_load` judges them, against the stored
+    Decided as :func:`customer_batch_load` decides them, against the stored
     customers, without writing anything.
     """
     return B.decision_reasons(_rows(spark, tables_dir), read_table(spark, tables_dir, "customers"))

@@ -2,7 +2,7 @@
 
 Every micro-batch runs the same whole-batch load as the batch job
 (:func:`shoplens.plans.loads.load_customer_batches`): batches already in the
-decision log, such as second deliveries, are skipped; the others are judged
+decision log, such as second deliveries, are skipped; the others are decided
 in ascending batch_id against the customers table, which already holds the
 batches accepted in earlier micro-batches. Decisions are logged before rows
 are appended and the append only adds missing rows of logged, accepted

@@ -1,4 +1,4 @@
-"""Customer batch loads against a one-batch-at-a-time reference, and reruns."""
+"""Customer batch loads against the one-batch-at-a-time rule, and reruns."""
 
 import datetime as dt
 from decimal import Decimal
@@ -52,7 +52,7 @@ def _row_ok(r):
 
 
 def sequential_decisions(tables_dir):
-    """Judge batches one at a time in ascending id, as the load rule states."""
+    """Decide batches one at a time in ascending id, as the load rule states."""
     rows = pq.read_table(f"{tables_dir}/customer_batches.parquet").to_pylist()
     cust = pq.read_table(f"{tables_dir}/customers.parquet").to_pylist()
     ids = {c["customer_id"] for c in cust}
@@ -112,7 +112,7 @@ def test_resume_after_stop_between_log_and_append(spark, sf_tiny):
     base.select(*B.CUSTOMER_COLUMNS).write.parquet(target)
     rows = B.distinct_rows(batches)
     # Simulate a stop: decisions logged, rows not yet appended.
-    B.judge_batches(rows, spark.read.parquet(target)).write.parquet(log)
+    B.decide_batches(rows, spark.read.parquet(target)).write.parquet(log)
     resumed = loads.load_customer_batches(spark, batches, target, log)
     accepted_rows = sum(r.row_count for r in resumed.collect() if r.accepted)
     assert spark.read.parquet(target).count() == base.count() + accepted_rows
