@@ -7,7 +7,7 @@ with ``coalesce`` against literals, so no join or cross product is planned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,3 +105,27 @@ def duplicates_removed(df: DataFrame) -> DataFrame:
 def add_product(df: DataFrame, left: str, right: str, out: str) -> DataFrame:
     """Add ``out = left * right`` as double (no integer overflow)."""
     return df.withColumn(out, qcol(left).cast("double") * qcol(right).cast("double"))
+
+
+def text_variants(df: DataFrame, column: str) -> DataFrame:
+    """Spelling variants of a text column that differ only in case or spacing.
+
+    One row per raw value whose normalized form (trimmed, inner runs of white
+    space as one space, lower case) has two or more raw spellings:
+    (normalized, variant, rows, is_most_common). The most common spelling of
+    a group (ties to the smallest) is the natural value to map the others to.
+    Values are counted per raw spelling first (partial aggregation), so the
+    window below only sees one row per distinct spelling.
+    """
+    raw = qcol(column)
+    per_value = df.where(raw.isNotNull()).groupBy(raw.alias("variant")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    keyed = per_value.withColumn(
+        "normalized", F.lower(F.trim(F.regexp_replace(F.col("variant"), r"(?U)\s+", " "))))
+    group = Window.partitionBy("normalized")
+    best = F.min_by(F.col("variant"), F.struct((-F.col("rows")).alias("n"), F.col("variant")))
+    return (keyed.withColumn("_variants", F.count(F.lit(1)).over(group))
+            .withColumn("_best", best.over(group))
+            .where(F.col("_variants") >= 2)
+            .select("normalized", "variant", "rows",
+                    (F.col("variant") == F.col("_best")).alias("is_most_common")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.operators import quality
+from shoplens.operators import clean, quality
 from shoplens.plans.reports import ORDER_COLUMNS, PRODUCT_COLUMNS, lines_once
 from shoplens.sources.tables import read_table
 
@@ -118,3 +118,18 @@ def shop_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_audit(read_table(spark, tables_dir, "customers"),
                          read_table(spark, tables_dir, "products"),
                          read_table(spark, tables_dir, "shop_orders"))
+
+
+def product_category_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product categories that differ only in case or spacing, with row counts."""
+    return clean.text_variants(read_table(spark, tables_dir, "products"), "category")
+
+
+def customer_state_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer states that differ only in case or spacing, with row counts."""
+    return clean.text_variants(read_table(spark, tables_dir, "customers"), "state")
+
+
+def order_status_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order statuses that differ only in case or spacing, with row counts."""
+    return clean.text_variants(read_table(spark, tables_dir, "shop_orders"), "status")
