@@ -84,6 +84,35 @@ def impute_mode(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     ])
 
 
+def fill_gaps(df: DataFrame) -> DataFrame:
+    """Mean filling of numeric columns, then mode filling of text columns.
+
+    Same result as ``impute_mode(impute_mean(df))`` (the two touch disjoint
+    columns), with one aggregate for the means and the text gap counts and
+    one counting job for the modes of the text columns that have gaps.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    nums, texts = numeric_columns(df), text_columns(df)
+    if not nums and not texts:
+        return df
+    clean = {c: _nan_to_null(qcol(c), types[c]).cast("double") for c in nums}
+    stats = df.agg(
+        *[F.avg(clean[c]).alias(f"_m{i}") for i, c in enumerate(nums)],
+        *[F.count_if(qcol(c).isNull()).alias(f"_g{i}") for i, c in enumerate(texts)],
+    ).collect()[0]
+    means = {c: stats[f"_m{i}"] for i, c in enumerate(nums)}
+    modes = column_modes(df, [c for i, c in enumerate(texts) if stats[f"_g{i}"] > 0])
+    out = []
+    for name in df.columns:
+        if name in means:
+            out.append(F.coalesce(clean[name], F.lit(means[name]).cast("double")).alias(name))
+        elif name in modes:
+            out.append(F.coalesce(qcol(name), F.lit(modes[name]).cast("string")).alias(name))
+        else:
+            out.append(qcol(name))
+    return df.select(*out)
+
+
 def drop_duplicates(df: DataFrame) -> DataFrame:
     """Each distinct row once; null equals null, text compares exactly."""
     return df.dropDuplicates()

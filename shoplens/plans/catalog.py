@@ -26,7 +26,7 @@ from shoplens.sources.tables import CATALOG_TABLE, read_table
 
 def fill_gaps(typed: DataFrame) -> DataFrame:
     """Mean filling of numeric columns, then mode filling of text columns."""
-    return clean.impute_mode(clean.impute_mean(typed))
+    return clean.fill_gaps(typed)
 
 
 def clean_catalog(typed: DataFrame) -> DataFrame:

@@ -79,3 +79,11 @@ def test_fill_does_not_depend_on_partitioning(spark, parts):
     assert sorted(map(tuple, filled.collect())) == sorted(
         map(tuple, clean.impute_mode(clean.impute_mean(
             spark.createDataFrame(rows, SCHEMA).coalesce(1))).collect()))
+
+
+@SETTINGS
+@given(frames)
+def test_combined_fill_equals_mean_then_mode(spark, rows):
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert [tuple(r) for r in clean.fill_gaps(df).collect()] == [
+        tuple(r) for r in clean.impute_mode(clean.impute_mean(df)).collect()]
