@@ -1,13 +1,15 @@
 """Connected components of records linked through shared keys.
 
-Records and keys form a bipartite graph given as (node, key) rows; two
-records are linked when they share a key, and links are transitive. Labels
-start as the node's own id and each round passes the smallest label from
-records to their keys and back, both as partial aggregates, so a key shared
-by a third of all records is collapsed map-side and never gathered into one
-task. No pair of records is ever materialized. Each round's labels are
-checkpointed, which bounds the lineage and lets lost executors recompute from
-the last round.
+Records and keys come as (node, key) rows; two records are linked when they
+share a key, and links are transitive. No pair of records within a key group
+is ever formed: each key is first turned into a star, linking every record
+that holds it to the smallest such record (one aggregate per key, collapsed
+map-side even when a key is held by a third of all records). The record graph
+is then contracted with the alternating large-star / small-star operations
+(Kiveris et al., "Connected Components in MapReduce and Beyond", 2014), which
+settle in O(log n) rounds regardless of the graph's diameter. Each round's
+edges are checkpointed, which bounds the lineage and lets lost executors
+recompute from the last round.
 """
 
 from __future__ import annotations
@@ -18,22 +20,50 @@ from pyspark.sql import functions as F
 from shoplens.session import ensure_checkpoint_dir
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
+                                                           F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("u"), F.col("m").alias("v"))
+            .where(F.col("u") != F.col("v")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and all its smaller neighbours to the smallest of them."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    to_neighbours = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    to_self = smallest.select("u", F.col("m").alias("v"))
+    return (to_neighbours.unionByName(to_self)
+            .where(F.col("u") != F.col("v")).distinct())
+
+
+def _is_star_forest(edges: DataFrame) -> bool:
+    """Every node points at one node, and no pointed-at node points anywhere."""
+    targets = edges.select(F.col("v").alias("u")).distinct()
+    chained = edges.join(targets, "u", "left_semi").limit(1).count()
+    forked = (edges.groupBy("u").agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > 1).limit(1).count())
+    return chained == 0 and forked == 0
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node in ``edges``; component = smallest node id."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    edges = edges.select("node", "key").distinct().checkpoint(eager=True)
-    labels = edges.groupBy("node").agg(F.min("node").alias("label"))
-    labels = labels.checkpoint(eager=True)
+    spark = edges.sparkSession
+    ensure_checkpoint_dir(spark)
+    pairs = edges.select("node", "key").distinct().checkpoint(eager=True)
+    key_min = pairs.groupBy("key").agg(F.min("node").alias("_root"))
+    links = (pairs.join(key_min, "key").where(F.col("node") != F.col("_root"))
+             .select(F.col("node").alias("u"), F.col("_root").alias("v")).distinct()
+             .checkpoint(eager=True))
     for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("kl"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
-            (F.col("kl") < F.col("label")).alias("_changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError("connected components did not converge")
+        if _is_star_forest(links):
+            break
+        links = _small_star(_large_star(links)).checkpoint(eager=True)
+    else:
+        raise RuntimeError("connected components did not settle")
+    nodes = pairs.select("node").distinct()
+    return nodes.join(links.select(F.col("u").alias("node"), F.col("v").alias("_c")),
+                      "node", "left").select(
+        "node", F.coalesce(F.col("_c"), F.col("node")).alias("component"))

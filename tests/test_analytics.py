@@ -133,3 +133,17 @@ def test_matches_sql(spark, sf_small, name):
     df = getattr(analytics, name)(spark, sf_small)
     expected = duck_connection(sf_small).execute(load_sql(name)).fetchall()
     assert_same_rows([tuple(r) for r in df.collect()], expected, df.columns)
+
+
+def test_components_of_a_long_chain_and_a_hot_key(spark):
+    from shoplens.operators.graph import connected_components
+
+    # Made-up links: a chain 1-2-...-300 through alternating keys, and a key shared by
+    # many records; the two groups are joined through record 1000.
+    edges = [(i, f"k{i // 2}") for i in range(1, 301)] + [(i, f"k{(i + 1) // 2}")
+                                                          for i in range(1, 301)]
+    edges += [(1000 + j, "hot") for j in range(500)] + [(300, "hot"), (5000, "alone")]
+    df = spark.createDataFrame(edges, "node long, key string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert set(got.values()) == {1, 5000}
+    assert got[1499] == 1 and got[150] == 1 and got[5000] == 5000
