@@ -122,7 +122,7 @@ def create_shop_database(spark: SparkSession, root: str,
     for spec in SHOP_SCHEMA:
         path = table_location(root, spec)
         if not path_exists(spark, path):
-            spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(path)
+            spark.createDataFrame([], spec.schema).write.parquet(path)
         locations[spec.name] = path
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")

@@ -121,6 +121,7 @@ def test_resume_after_stop_between_log_and_append(spark, sf_tiny):
 
 
 def test_shop_load_rejects_bad_batches_and_rerun_appends_nothing(spark):
+    # Made-up customers and orders.
     root = tempfile.mkdtemp(prefix="shop-db-")
     good = spark.createDataFrame(
         [(1, "Ada", "Lane", "a@x.io", "Oslo", "North", dt.date(2024, 1, 2), True),
@@ -144,6 +145,7 @@ def test_shop_load_rejects_bad_batches_and_rerun_appends_nothing(spark):
 
 
 def test_omitted_default_and_explicit_null(spark):
+    # Made-up customers: one batch omits is_premium, the other sends a null.
     root = tempfile.mkdtemp(prefix="shop-db-")
     S.create_shop_database(spark, root)
     omitted = spark.createDataFrame(
