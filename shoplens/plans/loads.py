@@ -34,8 +34,17 @@ def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
+def _stored_customers(spark: SparkSession, customers_path: str,
+                      base_customers: DataFrame | None) -> DataFrame:
+    """The customers table: the read-only base (if any) plus the rows appended so far."""
+    appended = _read_or_empty(spark, customers_path, CUSTOMER_SCHEMA)
+    if base_customers is None:
+        return appended
+    return base_customers.select(*B.CUSTOMER_COLUMNS).unionByName(appended)
+
+
 def sync_accepted_rows(spark: SparkSession, rows: DataFrame, customers_path: str,
-                       log_path: str) -> None:
+                       log_path: str, base_customers: DataFrame | None = None) -> None:
     """Append rows of logged, accepted batches that the table does not hold yet.
 
     Accepted rows carry ids that were new when decided, so "not held yet" is
@@ -43,7 +52,7 @@ def sync_accepted_rows(spark: SparkSession, rows: DataFrame, customers_path: str
     """
     log = _read_or_empty(spark, log_path, DECISION_SCHEMA)
     accepted = log.where(F.col("accepted")).select("batch_id")
-    stored_ids = spark.read.schema(CUSTOMER_SCHEMA).parquet(customers_path).select("customer_id")
+    stored_ids = _stored_customers(spark, customers_path, base_customers).select("customer_id")
     pending = (B.conformed_rows(rows.join(accepted, "batch_id", "left_semi"))
                .join(stored_ids, "customer_id", "left_anti")
                .select(*B.CUSTOMER_COLUMNS))
@@ -53,45 +62,44 @@ def sync_accepted_rows(spark: SparkSession, rows: DataFrame, customers_path: str
 
 
 def load_customer_batches(spark: SparkSession, batches: DataFrame, customers_path: str,
-                          log_path: str, initial_customers: DataFrame | None = None) -> DataFrame:
+                          log_path: str, base_customers: DataFrame | None = None) -> DataFrame:
     """Decide and append customer batches; returns the decision log.
 
-    ``customers_path`` is the customers table (created from
-    ``initial_customers`` when it does not exist yet); ``log_path`` holds
-    one decision per batch. Batches already in the log (second deliveries,
-    reruns) are skipped. Each remaining batch is decided whole, in ascending
-    batch_id, against the table plus the batches accepted before it.
+    The customers table is the rows at ``customers_path`` plus, when given,
+    ``base_customers``: a read-only table the batches are checked against
+    but never written to (so a stored table can be extended without being
+    copied). Accepted rows are appended at ``customers_path``; ``log_path``
+    holds one decision per batch. Batches already in the log (second
+    deliveries, reruns) are skipped. Each remaining batch is decided whole,
+    in ascending batch_id, against the table plus the batches accepted
+    before it.
     """
     ensure_checkpoint_dir(spark)
-    if not has_data(spark, customers_path):
-        if initial_customers is None:
-            raise ValueError(f"no customers table at {customers_path}")
-        initial_customers.select(*B.CUSTOMER_COLUMNS).write.mode("overwrite").parquet(
-            customers_path)
     rows = B.distinct_rows(batches)
     if has_data(spark, log_path):
         # Finish the appends of an earlier run that stopped after logging.
-        sync_accepted_rows(spark, rows, customers_path, log_path)
+        sync_accepted_rows(spark, rows, customers_path, log_path, base_customers)
     log = _read_or_empty(spark, log_path, DECISION_SCHEMA)
     pending = rows.join(log.select("batch_id"), "batch_id", "left_anti").checkpoint(eager=True)
     if not pending.isEmpty():
-        stored = spark.read.schema(CUSTOMER_SCHEMA).parquet(customers_path)
+        stored = _stored_customers(spark, customers_path, base_customers)
         decisions = B.decide_batches(pending, stored)
         decisions.write.mode("append").parquet(log_path)
-        sync_accepted_rows(spark, pending, customers_path, log_path)
+        sync_accepted_rows(spark, pending, customers_path, log_path, base_customers)
     return _read_or_empty(spark, log_path, DECISION_SCHEMA)
 
 
 def customer_batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every stored batch into a fresh copy of the customers table.
+    """Load every stored batch on top of the stored customers table.
 
-    The copy and the decision log live in a new folder under the session's
-    checkpoint folder, so the stored tables are never modified.
+    The stored table is the read-only base; appended rows and the decision
+    log go to a new folder under the session's checkpoint folder, so the
+    stored tables are never modified or copied.
     """
     work = fresh_work_dir(spark, "customer-batch-load")
     return load_customer_batches(
-        spark, read_table(spark, tables_dir, BATCH_TABLE), f"{work}/customers",
-        f"{work}/decisions", initial_customers=read_table(spark, tables_dir, "customers"))
+        spark, read_table(spark, tables_dir, BATCH_TABLE), f"{work}/customers_added",
+        f"{work}/decisions", base_customers=read_table(spark, tables_dir, "customers"))
 
 
 def customer_batch_decision_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,12 +18,17 @@ from shoplens.streaming.common import read_parquet_stream, run_until_caught_up
 
 
 def run_batch_load(spark: SparkSession, source: str, schema, customers_path: str,
-                   log_path: str, checkpoint: str, initial_customers: DataFrame | None = None,
+                   log_path: str, checkpoint: str, base_customers: DataFrame | None = None,
                    files_per_trigger: int = 1) -> DataFrame:
+    """Process every batch file available in ``source``; returns the decision log.
+
+    ``customers_path`` and ``base_customers`` are as in
+    :func:`shoplens.plans.loads.load_customer_batches`.
+    """
     batches = read_parquet_stream(spark, source, schema, files_per_trigger)
 
     def load(batch: DataFrame, _epoch: int) -> None:
-        load_customer_batches(spark, batch, customers_path, log_path, initial_customers)
+        load_customer_batches(spark, batch, customers_path, log_path, base_customers)
 
     query = (batches.writeStream.foreachBatch(load)
              .option("checkpointLocation", checkpoint)

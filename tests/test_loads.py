@@ -94,7 +94,8 @@ def test_rerun_and_resume_append_nothing_twice(spark, sf_tiny):
     work = tempfile.mkdtemp(prefix="batch-load-")
     target, log = f"{work}/customers", f"{work}/log"
     batches = spark.read.parquet(f"{sf_tiny}/customer_batches.parquet")
-    first = loads.load_customer_batches(spark, batches, target, log, _customers(spark, sf_tiny))
+    _customers(spark, sf_tiny).select(*B.CUSTOMER_COLUMNS).write.parquet(target)
+    first = loads.load_customer_batches(spark, batches, target, log)
     decisions = {r.batch_id: r.accepted for r in first.collect()}
     size = spark.read.parquet(target).count()
     accepted_rows = sum(r.row_count for r in first.collect() if r.accepted)
@@ -104,6 +105,17 @@ def test_rerun_and_resume_append_nothing_twice(spark, sf_tiny):
     assert spark.read.parquet(target).count() == size
 
 
+def test_base_table_is_never_written(spark, sf_tiny):
+    work = tempfile.mkdtemp(prefix="batch-load-")
+    batches = spark.read.parquet(f"{sf_tiny}/customer_batches.parquet")
+    base = _customers(spark, sf_tiny)
+    out = loads.load_customer_batches(spark, batches, f"{work}/added", f"{work}/log",
+                                      base_customers=base)
+    accepted_rows = sum(r.row_count for r in out.collect() if r.accepted)
+    assert spark.read.parquet(f"{work}/added").count() == accepted_rows
+    assert base.count() == spark.read.parquet(f"{sf_tiny}/customers.parquet").count()
+
+
 def test_resume_after_stop_between_log_and_append(spark, sf_tiny):
     work = tempfile.mkdtemp(prefix="batch-load-")
     target, log = f"{work}/customers", f"{work}/log"

@@ -85,13 +85,13 @@ def test_batch_load_stream_resumes_and_ignores_second_deliveries(spark, sf_small
     src = f"{work}/in"
     _land(batches, src, [F.col("batch_id") <= cut], 0)
     args = (f"{work}/customers", f"{work}/log", f"{work}/ckpt")
-    run_batch_load(spark, src, batches.schema, *args, initial_customers=customers)
+    run_batch_load(spark, src, batches.schema, *args, base_customers=customers)
     # Later files: the rest, then every batch delivered a second time.
     _land(batches, src, [F.col("batch_id") > cut, F.lit(True)], 100)
-    got = run_batch_load(spark, src, batches.schema, *args)
+    got = run_batch_load(spark, src, batches.schema, *args, base_customers=customers)
     batch_job = loads.customer_batch_load(spark, sf_small)
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in batch_job.collect()}
     stored = spark.read.parquet(f"{work}/customers")
     accepted_rows = sum(r.row_count for r in got.collect() if r.accepted)
-    assert stored.count() == customers.count() + accepted_rows
+    assert stored.count() == accepted_rows
     assert set(stored.columns) == set(B.CUSTOMER_COLUMNS)
