@@ -39,7 +39,8 @@ def clean_catalog(typed: DataFrame) -> DataFrame:
 def export_clean_catalog(spark: SparkSession, csv_in: str, csv_out: str) -> DataFrame:
     """The cleaning job from file to file; returns the written file read back.
 
-    Reads ``csv_in`` (header, inferred types), cleans it, writes ``csv_out``
+    Reads ``csv_in`` (header, inferred types; the text is parsed once and the
+    cells checkpointed for the several passes that follow), cleans it, writes ``csv_out``
     with a header and no index column, replacing earlier output, and returns
     the rows read back from ``csv_out`` with the written types.
     """

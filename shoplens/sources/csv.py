@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplens.session import ensure_checkpoint_dir
+
 # Cell texts that mean "missing" when they are the whole cell: the empty
 # string and the default missing-value markers of common CSV readers.
 MISSING_TOKENS = (
@@ -126,13 +128,19 @@ def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
+             parse_once: bool = False) -> DataFrame:
     """Read CSV with a header, nulling missing-value tokens and typing columns.
 
     Without ``schema`` the types are inferred over all rows; with it, the
-    columns are cast to the given types (no inference pass).
+    columns are cast to the given types (no inference pass). With
+    ``parse_once`` the parsed cells are checkpointed first, so a job that
+    makes several passes over the result parses the text only once.
     """
     cells = read_csv_cells(spark, path)
+    if parse_once:
+        ensure_checkpoint_dir(spark)
+        cells = cells.checkpoint(eager=True)
     if schema is None:
         return type_cells(cells)
     types = {f.name: f.dataType.simpleString() for f in schema.fields}

@@ -192,3 +192,11 @@ def test_roundtrip_keeps_booleans_and_their_inferred_type(spark, tmp_path):
     assert sorted(map(tuple, back.collect())) == [(False, 2), (True, 1)]
     inferred = read_csv(spark, str(tmp_path / "b.csv"))
     assert dict(inferred.dtypes) == {"flag": "boolean", "n": "bigint"}
+
+
+def test_parse_once_reads_the_same_rows(spark, tmp_path):
+    path = tmp_path / "p.csv"
+    _write_text(path, 'a,b\n"x\ny",1\nNA,2\n')
+    once = read_csv(spark, str(path), parse_once=True)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(
+        map(tuple, read_csv(spark, str(path)).collect()), key=str)
