@@ -67,38 +67,45 @@ def is_missing(c: Column) -> Column:
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 
+# Kinds of cell text, as bit flags: which kinds occur in a column decides its type.
+MISSING, WHOLE, PLAIN, BOOLEAN, TEXT = 1, 2, 4, 8, 16
+
+
+def cell_kind(c: Column) -> Column:
+    """The kind of one cell: missing, whole number, other plain number, True/False, text."""
+    return (F.when(is_missing(c), F.lit(MISSING))
+            .when(c.rlike(WHOLE_NUMBER) & c.try_cast("bigint").isNotNull(), F.lit(WHOLE))
+            .when(c.rlike(PLAIN_NUMBER), F.lit(PLAIN))
+            .when(c.isin(*BOOLEAN_TEXT), F.lit(BOOLEAN))
+            .otherwise(F.lit(TEXT)))
+
+
+def type_of_kinds(kinds: int) -> str:
+    """First type that fits a column in which the cell kinds ``kinds`` (flags) occur."""
+    if kinds & ~WHOLE == 0:
+        return "bigint"
+    if kinds & ~(MISSING | WHOLE | PLAIN) == 0:
+        return "double"
+    if kinds == BOOLEAN:
+        return "boolean"
+    return "string"
+
+
 def infer_types(cells: DataFrame) -> dict[str, str]:
     """Choose one type per string column; one aggregate over all rows.
 
     bigint: no missing cell and every cell a whole number within 64 bits;
     double: every non-missing cell a plain number (sign, digits, optional
     fraction or exponent, no separators); boolean: no missing cell and every
-    cell ``True`` or ``False``; otherwise string.
+    cell ``True`` or ``False``; otherwise string. Each cell is classified
+    once and each column keeps only the set of kinds it has seen (a
+    ``bit_or``), so the aggregate stays small however many columns there are.
     """
-    aggs = []
-    for i, name in enumerate(cells.columns):
-        c = qcol(name)
-        present = ~is_missing(c)
-        whole = c.rlike(WHOLE_NUMBER) & c.try_cast("bigint").isNotNull()
-        aggs += [
-            F.count_if(~present).alias(f"m{i}"),
-            F.count_if(present & ~whole).alias(f"w{i}"),
-            F.count_if(present & ~c.rlike(PLAIN_NUMBER)).alias(f"d{i}"),
-            F.count_if(present & ~c.isin(*BOOLEAN_TEXT)).alias(f"b{i}"),
-        ]
-    stats = cells.agg(*aggs).collect()[0]
-    types = {}
-    for i, name in enumerate(cells.columns):
-        missing, not_whole, not_plain, not_bool = (stats[f"{k}{i}"] for k in "mwdb")
-        if missing == 0 and not_whole == 0:
-            types[name] = "bigint"
-        elif not_plain == 0:
-            types[name] = "double"
-        elif missing == 0 and not_bool == 0:
-            types[name] = "boolean"
-        else:
-            types[name] = "string"
-    return types
+    kinds = cells.agg(*[
+        F.bit_or(cell_kind(qcol(name))).alias(f"k{i}")
+        for i, name in enumerate(cells.columns)
+    ]).collect()[0]
+    return {name: type_of_kinds(kinds[f"k{i}"] or 0) for i, name in enumerate(cells.columns)}
 
 
 def apply_types(cells: DataFrame, types: dict[str, str]) -> DataFrame:
