@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.text import title_key
 from shoplens.operators import clean, profile
 from shoplens.session import fresh_work_dir
-from shoplens.sources.csv import read_csv, type_cells, write_csv
+from shoplens.sources.csv import PLAIN_NUMBER, read_csv, type_cells, write_csv
 from shoplens.sources.tables import CATALOG_TABLE, read_table
 
 
@@ -64,6 +64,23 @@ def brand_rating_summary(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def price_text_patterns(typed: DataFrame, column: str = "final_price") -> DataFrame:
+    """Shapes of a price column's text, with counts and whether each shape parses.
+
+    The shape replaces every digit with ``9`` (so ``1,234.50`` becomes
+    ``9,999.99``); ``parses_without_separators`` tells whether values of that
+    shape are plain numbers once thousands separators (commas) are removed.
+    One aggregate per shape; ``example`` is the smallest value of the shape.
+    """
+    text = F.col(column)
+    plain = F.regexp_replace(text, ",", "").rlike(PLAIN_NUMBER)
+    return (typed.where(text.isNotNull())
+            .groupBy(F.regexp_replace(text, "[0-9]", "9").alias("pattern"))
+            .agg(F.count(F.lit(1)).alias("listings"),
+                 F.bool_and(plain).alias("parses_without_separators"),
+                 F.min(text).alias("example")))
+
+
 def near_duplicate_titles(typed: DataFrame) -> DataFrame:
     """Title keys shared by two or more different raw titles.
 
@@ -156,3 +173,8 @@ def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalog written as CSV under the session's work folder and read back."""
     out = fresh_work_dir(spark, "catalog-roundtrip") + "/catalog.csv"
     return csv_roundtrip(spark, typed_catalog(spark, tables_dir), out)
+
+
+def catalog_price_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text shapes of the typed catalog's final price, with counts and parseability."""
+    return price_text_patterns(typed_catalog(spark, tables_dir), "final_price")
