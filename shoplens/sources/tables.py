@@ -25,3 +25,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
+
+
+def write_bucketed(df: DataFrame, table: str, key: str, buckets: int, path: str) -> DataFrame:
+    """Store ``df`` as a catalog table bucketed and sorted by ``key``; returns the table.
+
+    Joins and aggregates on ``key`` against a bucketed table read it without
+    a shuffle (only the other side is shuffled into the same buckets), which
+    matters for a large dimension such as customers that is joined again and
+    again: per micro-batch of a stream, or per incoming batch. Write it once
+    and reuse it. The table is external, stored at ``path``.
+    """
+    (df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key)
+     .option("path", path).format("parquet").saveAsTable(table))
+    return df.sparkSession.table(table)

@@ -8,10 +8,10 @@ import pytest
 from shoplens.plans import analytics, catalog, checks, loads, reports, shop_queries
 
 
-def plan_text(df) -> str:
+def plan_text(df, mode: str = "formatted") -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
-        df.explain(mode="formatted")
+        df.explain(mode=mode)
     return out.getvalue()
 
 
@@ -67,3 +67,21 @@ def test_aggregates_are_partial_before_the_shuffle(spark, sf_tiny):
         spark.read.parquet(f"{sf_tiny}/customers.parquet"),
         spark.read.parquet(f"{sf_tiny}/shop_orders.parquet")))
     assert "partial_sum" in plan
+
+
+def test_bucketed_customers_are_joined_without_their_shuffle(spark, sf_tiny, tmp_path):
+    from shoplens.sources.tables import write_bucketed
+    from shoplens.streaming.quality_gate import classify
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        customers = write_bucketed(spark.read.parquet(f"{sf_tiny}/customers.parquet"),
+                                   "customers_by_id", "customer_id", 8, str(tmp_path / "c"))
+        orders = spark.read.parquet(f"{sf_tiny}/shop_orders.parquet")
+        plan = plan_text(classify(orders, customers), mode="simple")
+        assert "SortMergeJoin" in plan and "Bucketed: true" in plan
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert classify(orders, customers).count() == orders.count()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.sql("DROP TABLE IF EXISTS customers_by_id")
