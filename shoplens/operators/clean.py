@@ -132,7 +132,15 @@ def duplicates_removed(df: DataFrame) -> DataFrame:
 
 
 def add_product(df: DataFrame, left: str, right: str, out: str) -> DataFrame:
-    """Add ``out = left * right`` as double (no integer overflow)."""
+    """Add ``out = left * right`` as double (no integer overflow).
+
+    Both operands must be numeric columns; text that merely looks numeric
+    (such as prices with thousands separators) is refused rather than cast.
+    """
+    numeric = set(numeric_columns(df))
+    for name in (left, right):
+        if name not in numeric:
+            raise TypeError(f"column {name!r} is not numeric; parse it before multiplying")
     return df.withColumn(out, qcol(left).cast("double") * qcol(right).cast("double"))
 
 

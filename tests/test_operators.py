@@ -73,3 +73,13 @@ def test_shop_database_is_registered(spark):
     row = spark.sql("SELECT customer_id, is_premium FROM shop_test.customers").first()
     assert (row.customer_id, row.is_premium) == (7, False)
     assert dict(spark.table("shop_test.orders").dtypes)["total_amount"] == "decimal(12,2)"
+
+
+def test_product_refuses_text_operands(spark):
+    import pytest
+
+    from shoplens.operators.clean import add_product
+
+    df = spark.createDataFrame([("1,234.50", 2.0)], "price string, n double")
+    with pytest.raises(TypeError):
+        add_product(df, "price", "n", "total")
