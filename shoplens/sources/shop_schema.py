@@ -111,13 +111,14 @@ def table_location(root: str, spec: TableSpec) -> str:
     return f"{root.rstrip('/')}/{spec.name}"
 
 
-def create_shop_database(spark: SparkSession, root: str,
-                         database: str | None = None) -> dict[str, str]:
+def create_shop_database(spark: SparkSession, root: str, database: str | None = None,
+                         make_current: bool = False) -> dict[str, str]:
     """Create the four empty, typed shop tables under ``root`` (skipping existing ones).
 
     With ``database``, the database is also created in the session catalog
     and each table is registered there as a Parquet table over its folder,
-    so it can be queried by name (``SELECT * FROM shop.orders``).
+    so it can be queried by name (``SELECT * FROM shop.orders``); with
+    ``make_current`` it also becomes the session's current database.
     """
     locations = {}
     for spec in SHOP_SCHEMA:
@@ -134,6 +135,8 @@ def create_shop_database(spark: SparkSession, root: str,
                                           source="parquet", schema=spec.schema)
             else:
                 spark.sql(f"REFRESH TABLE {name}")
+        if make_current:
+            spark.catalog.setCurrentDatabase(database)
     return locations
 
 

@@ -73,6 +73,12 @@ def test_shop_database_is_registered(spark):
     row = spark.sql("SELECT customer_id, is_premium FROM shop_test.customers").first()
     assert (row.customer_id, row.is_premium) == (7, False)
     assert dict(spark.table("shop_test.orders").dtypes)["total_amount"] == "decimal(12,2)"
+    S.create_shop_database(spark, root, database="shop_test", make_current=True)
+    try:
+        assert spark.catalog.currentDatabase() == "shop_test"
+        assert spark.sql("SELECT count(*) FROM products").first()[0] == 0
+    finally:
+        spark.catalog.setCurrentDatabase("default")
 
 
 def test_product_refuses_text_operands(spark):
