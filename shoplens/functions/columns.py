@@ -12,6 +12,7 @@ MONEY = "decimal(22,2)"
 
 
 def col_of(c: str | Column) -> Column:
+    """A column from a name or an existing column."""
     return F.col(c) if isinstance(c, str) else c
 
 

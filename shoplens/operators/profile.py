@@ -72,10 +72,12 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """Names of the numeric columns, in schema order (booleans are not numbers)."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_KINDS)]
 
 
 def text_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns, in schema order."""
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 

@@ -110,14 +110,17 @@ def customer_identity_resolution(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct ordering customers per month, within a few percent."""
     return distinct_customers_by_month(read_table(spark, tables_dir, "shop_orders"))
 
 
 def approx_order_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of order totals per status."""
     return order_total_quantiles(read_table(spark, tables_dir, "shop_orders"))
 
 
 def approx_top_products_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products holding at least 1% of all units sold."""
     return heavy_products(read_table(spark, tables_dir, "order_items"), 0.01)
 
 

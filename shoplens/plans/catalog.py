@@ -112,60 +112,74 @@ def catalog_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column count of the typed catalog."""
     return profile.shape(typed_catalog(spark, tables_dir))
 
 
 def catalog_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, name, inferred type and non-null count of each catalog column."""
     return profile.column_profile(typed_catalog(spark, tables_dir))
 
 
 def catalog_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing values per catalog column (tokens count as missing)."""
     return profile.null_counts(typed_catalog(spark, tables_dir))
 
 
 def catalog_impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed catalog with numeric gaps filled by column means."""
     return clean.impute_mean(typed_catalog(spark, tables_dir))
 
 
 def catalog_impute_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed catalog with text gaps filled by column modes."""
     return clean.impute_mode(typed_catalog(spark, tables_dir))
 
 
 def catalog_drop_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct typed catalog row once."""
     return clean.drop_duplicates(typed_catalog(spark, tables_dir))
 
 
 def catalog_duplicates_removed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows before and after removing copies from the filled catalog."""
     return clean.duplicates_removed(fill_gaps(typed_catalog(spark, tables_dir)))
 
 
 def catalog_selected_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, rating and final price of every filled catalog row."""
     return fill_gaps(typed_catalog(spark, tables_dir)).select("title", "rating", "final_price")
 
 
 def catalog_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The numeric columns of the typed catalog."""
     return profile.select_by_type(typed_catalog(spark, tables_dir), "number")
 
 
 def catalog_text_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The text columns of the typed catalog."""
     return profile.select_by_type(typed_catalog(spark, tables_dir), "text")
 
 
 def catalog_rating_above_four(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Filled catalog rows rated strictly above 4."""
     return fill_gaps(typed_catalog(spark, tables_dir)).where(F.col("rating") > 4)
 
 
 def catalog_total_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title, price, rating count and their product for every typed row."""
     typed = typed_catalog(spark, tables_dir)
     return clean.add_product(typed, "initial_price", "ratings_count", "total_amount").select(
         "title", "initial_price", "ratings_count", "total_amount")
 
 
 def catalog_brand_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings, mean rating and total rating count per brand of the cleaned catalog."""
     return brand_rating_summary(clean_catalog(typed_catalog(spark, tables_dir)))
 
 
 def catalog_near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title keys shared by several raw titles of the typed catalog."""
     return near_duplicate_titles(typed_catalog(spark, tables_dir))
 
 

@@ -16,18 +16,22 @@ from shoplens.sources.tables import read_table
 
 
 def duplicate_emails_of(customers: DataFrame) -> DataFrame:
+    """Email values (exact text, nulls as one value) held by more than one customer."""
     return quality.repeated_values(customers.select("email"), "email", "email_count")
 
 
 def nonpositive_prices_of(products: DataFrame) -> DataFrame:
+    """Products priced at zero or less; a null price is not reported."""
     return quality.rows_matching(products, F.col("unit_price") <= 0).select(*PRODUCT_COLUMNS)
 
 
 def duplicate_item_ids_of(items: DataFrame) -> DataFrame:
+    """Line ids stored more than once, plus the null id if any line lacks one."""
     return quality.primary_key_violations(items.select("item_id"), "item_id", "row_count")
 
 
 def orders_missing_customer_of(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders whose non-null customer id matches no customer."""
     return quality.missing_references(orders, customers, "customer_id").select(*ORDER_COLUMNS)
 
 

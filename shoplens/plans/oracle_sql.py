@@ -11,9 +11,11 @@ from importlib import resources
 
 
 def sql_names() -> list[str]:
+    """Names of the jobs that have a SQL statement."""
     folder = resources.files("shoplens.plans.sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
 def load_sql(name: str) -> str:
+    """The SQL statement of one job."""
     return resources.files("shoplens.plans.sql").joinpath(f"{name}.sql").read_text()

@@ -111,6 +111,7 @@ def orders_between_excluding(orders: DataFrame, start: str = "2024-08-10",
 # ---------------------------------------------------------------------------
 
 def avg_price_by_category(products: DataFrame) -> DataFrame:
+    """Mean price per exact category (null categories as one group), rounded once."""
     return products.groupBy("category").agg(exact_mean_rounded("unit_price").alias("avg_price"))
 
 
@@ -130,6 +131,7 @@ def categories_avg_price_above(products: DataFrame, threshold: float | str = 200
 
 
 def price_range_by_category(products: DataFrame) -> DataFrame:
+    """Highest and lowest non-null price per exact category."""
     return products.groupBy("category").agg(
         F.max("unit_price").alias("highest_price"),
         F.min("unit_price").alias("lowest_price"),
@@ -155,6 +157,7 @@ def monthly_sales(orders: DataFrame) -> DataFrame:
 
 
 def average_order_value_by_month(orders: DataFrame) -> DataFrame:
+    """Orders with a total and their mean total per month; undated orders are left out."""
     return (
         orders.where(F.col("order_date").isNotNull() & F.col("total_amount").isNotNull())
         .groupBy(month_label("order_date").alias("month"))
@@ -166,6 +169,7 @@ def average_order_value_by_month(orders: DataFrame) -> DataFrame:
 
 
 def new_customers_by_month(customers: DataFrame) -> DataFrame:
+    """Customers per join month; null join dates form one row."""
     return customers.groupBy(month_label("join_date").alias("month")).agg(
         F.count(F.lit(1)).alias("new_customers"))
 
@@ -241,6 +245,7 @@ def top_products(items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame
 # ---------------------------------------------------------------------------
 
 def orders_with_customers(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders that have a matching customer, with the customer's names."""
     return orders.select("order_id", "customer_id", "order_date", "total_amount").join(
         customers.select("customer_id", "first_name", "last_name"), "customer_id"
     ).select("order_id", "order_date", "first_name", "last_name", "total_amount")
@@ -289,11 +294,13 @@ def orphan_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def customer_full_names(customers: DataFrame) -> DataFrame:
+    """Each customer's first name, one space and last name."""
     return customers.select(
         "customer_id", full_name("first_name", "last_name").alias("customer_name"))
 
 
 def order_month_labels(orders: DataFrame) -> DataFrame:
+    """The yyyy-MM label of each order's date."""
     return orders.select("order_id", month_label("order_date").alias("month"))
 
 
@@ -302,6 +309,7 @@ def order_month_labels(orders: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer: orders (0 if none), spend and first and last order date."""
     per_customer = _spend_per_customer(orders)
     return customers.select("customer_id").join(per_customer, "customer_id", "left").select(
         "customer_id",
@@ -313,6 +321,7 @@ def customer_order_summary(customers: DataFrame, orders: DataFrame) -> DataFrame
 
 
 def repeat_customer_revenue(orders: DataFrame) -> DataFrame:
+    """One-time against repeat customers: counts, orders, revenue and revenue per customer."""
     per_customer = _spend_per_customer(orders).withColumn(
         "customer_type", F.when(F.col("orders") >= 2, "repeat").otherwise("one_time"))
     grouped = per_customer.groupBy("customer_type").agg(
@@ -341,10 +350,12 @@ def _revenue_by_customer_attribute(customers: DataFrame, orders: DataFrame,
 
 
 def revenue_by_state(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Ordering customers, orders and revenue per exact customer state."""
     return _revenue_by_customer_attribute(customers, orders, "state")
 
 
 def premium_customer_revenue(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Ordering customers, orders and revenue per premium flag (null as its own group)."""
     return _revenue_by_customer_attribute(customers, orders, "is_premium")
 
 
@@ -439,6 +450,7 @@ def category_monthly_revenue(items: DataFrame, orders: DataFrame,
 
 
 def product_units_vs_stock(products: DataFrame, items: DataFrame) -> DataFrame:
+    """Units sold per product (lines once) against its stock."""
     units = (
         lines_once(items.select("item_id", "product_id", "quantity")
                    .where(F.col("product_id").isNotNull()))
@@ -457,6 +469,7 @@ def product_units_vs_stock(products: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def line_discount_by_category(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines, discounted lines and mean discount per category (lines once)."""
     discounted = F.col("discount_pct") > 0
     per_product = (
         lines_once(items.select("item_id", "product_id", "discount_pct")

@@ -64,6 +64,7 @@ def qcol(name: str) -> Column:
 
 
 def is_missing(c: Column) -> Column:
+    """True when a cell is null or one of the missing-value tokens."""
     return c.isNull() | c.isin(*MISSING_TOKENS)
 
 

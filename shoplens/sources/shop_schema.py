@@ -108,6 +108,7 @@ SHOP_SCHEMA = (CUSTOMERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 
 
 def table_location(root: str, spec: TableSpec) -> str:
+    """Folder of a declared table under the database root."""
     return f"{root.rstrip('/')}/{spec.name}"
 
 
@@ -141,6 +142,7 @@ def create_shop_database(spark: SparkSession, root: str, database: str | None =
 
 
 def read_stored(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
+    """The rows stored in a declared table, with its declared schema."""
     return spark.read.schema(spec.schema).parquet(table_location(root, spec))
 
 

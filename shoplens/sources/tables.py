@@ -15,6 +15,7 @@ BATCH_TABLE = "customer_batches"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a stored table inside a folder of tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -24,6 +25,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
+    """Several stored tables at once."""
     return [read_table(spark, tables_dir, n) for n in names]
 
 

@@ -18,6 +18,7 @@ from shoplens.streaming.common import read_parquet_stream, run_until_caught_up
 
 
 def monthly_totals(orders: DataFrame) -> DataFrame:
+    """Exact total order value per yyyy-MM month (null dates as one month)."""
     return orders.groupBy(month_label("order_date").alias("month")).agg(
         F.sum("total_amount").cast(MONEY).alias("total_sales"))
 

@@ -41,6 +41,7 @@ def classify(orders: DataFrame, customers: DataFrame) -> DataFrame:
 def run_quality_gate(spark: SparkSession, source: str, schema, customers: DataFrame,
                      accepted_path: str, quarantine_path: str, checkpoint: str,
                      files_per_trigger: int = 1) -> None:
+    """Route every order file available in ``source`` to the accepted or quarantine table."""
     orders = read_parquet_stream(spark, source, schema, files_per_trigger)
 
     def route(batch: DataFrame, epoch: int) -> None:

@@ -17,6 +17,7 @@ from shoplens.streaming.common import read_parquet_stream, run_until_caught_up
 def run_top_products(spark: SparkSession, source: str, schema, products: DataFrame,
                      top_path: str, checkpoint: str, k: int = 5,
                      files_per_trigger: int = 1) -> DataFrame:
+    """Process every line file available in ``source``; returns the current top-k table."""
     lines = read_parquet_stream(spark, source, schema, files_per_trigger)
     per_name = (lines.join(products.select("product_id", "product_name"), "product_id")
                 .groupBy("product_name").agg(F.sum("quantity").cast("long").alias("units_sold")))
