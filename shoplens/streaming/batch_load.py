@@ -12,15 +12,16 @@ batches, so a restart at any point neither loses nor repeats a batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from shoplens.plans.loads import DECISION_SCHEMA, load_customer_batches
-from shoplens.streaming.common import read_parquet_stream, run_until_caught_up
+from shoplens.streaming.common import AVAILABLE_NOW, read_parquet_stream, run_until_caught_up
 
 
-def run_batch_load(spark: SparkSession, source: str, schema, customers_path: str,
-                   log_path: str, checkpoint: str, base_customers: DataFrame | None = None,
-                   files_per_trigger: int = 1) -> DataFrame:
-    """Process every batch file available in ``source``; returns the decision log.
+def start_batch_load(spark: SparkSession, source: str, schema, customers_path: str,
+                     log_path: str, checkpoint: str, base_customers: DataFrame | None = None,
+                     trigger: dict | None = None, files_per_trigger: int = 1) -> StreamingQuery:
+    """Start loading batch files landing in ``source``.
 
     ``customers_path`` and ``base_customers`` are as in
     :func:`shoplens.plans.loads.load_customer_batches`.
@@ -30,8 +31,16 @@ def run_batch_load(spark: SparkSession, source: str, schema, customers_path: str
     def load(batch: DataFrame, _epoch: int) -> None:
         load_customer_batches(spark, batch, customers_path, log_path, base_customers)
 
-    query = (batches.writeStream.foreachBatch(load)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    return (batches.writeStream.foreachBatch(load)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def run_batch_load(spark: SparkSession, source: str, schema, customers_path: str,
+                   log_path: str, checkpoint: str, base_customers: DataFrame | None = None,
+                   files_per_trigger: int = 1) -> DataFrame:
+    """Process every batch file available in ``source``; returns the decision log."""
+    run_until_caught_up(start_batch_load(spark, source, schema, customers_path, log_path,
+                                         checkpoint, base_customers,
+                                         files_per_trigger=files_per_trigger))
     return spark.read.schema(DECISION_SCHEMA).parquet(log_path)

@@ -14,6 +14,9 @@ def read_parquet_stream(spark: SparkSession, path: str, schema, files_per_trigge
             .parquet(path))
 
 
+AVAILABLE_NOW = {"availableNow": True}
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Wait for an available-now query to drain its input, surfacing failures."""
     query.awaitTermination()

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.streaming.common import read_parquet_stream, run_until_caught_up
+from shoplens.streaming.common import AVAILABLE_NOW, read_parquet_stream, run_until_caught_up
 
 VALID_STATUSES = ("Delivered", "Shipped", "Pending", "Cancelled")
 ORDER_COLUMNS = ["order_id", "customer_id", "order_date", "status", "total_amount"]
@@ -38,10 +39,10 @@ def classify(orders: DataFrame, customers: DataFrame) -> DataFrame:
         *ORDER_COLUMNS, rejection_reason(F.col("_known")).alias("reason"))
 
 
-def run_quality_gate(spark: SparkSession, source: str, schema, customers: DataFrame,
-                     accepted_path: str, quarantine_path: str, checkpoint: str,
-                     files_per_trigger: int = 1) -> None:
-    """Route every order file available in ``source`` to the accepted or quarantine table."""
+def start_quality_gate(spark: SparkSession, source: str, schema, customers: DataFrame,
+                       accepted_path: str, quarantine_path: str, checkpoint: str,
+                       trigger: dict | None = None, files_per_trigger: int = 1) -> StreamingQuery:
+    """Start routing order files landing in ``source`` to the accepted or quarantine table."""
     orders = read_parquet_stream(spark, source, schema, files_per_trigger)
 
     def route(batch: DataFrame, epoch: int) -> None:
@@ -52,10 +53,18 @@ def run_quality_gate(spark: SparkSession, source: str, schema, customers: DataFr
          .write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch}"))
         checked.unpersist()
 
-    query = (classify(orders, customers).writeStream.foreachBatch(route)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    return (classify(orders, customers).writeStream.foreachBatch(route)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or AVAILABLE_NOW)).start())
+
+
+def run_quality_gate(spark: SparkSession, source: str, schema, customers: DataFrame,
+                     accepted_path: str, quarantine_path: str, checkpoint: str,
+                     files_per_trigger: int = 1) -> None:
+    """Route every order file available in ``source`` to the accepted or quarantine table."""
+    run_until_caught_up(start_quality_gate(spark, source, schema, customers, accepted_path,
+                                           quarantine_path, checkpoint,
+                                           files_per_trigger=files_per_trigger))
 
 
 def gate_decisions(spark: SparkSession, accepted_path: str, quarantine_path: str) -> DataFrame:

@@ -95,3 +95,22 @@ def test_batch_load_stream_resumes_and_ignores_second_deliveries(spark, sf_small
     accepted_rows = sum(r.row_count for r in got.collect() if r.accepted)
     assert stored.count() == accepted_rows
     assert set(stored.columns) == set(B.CUSTOMER_COLUMNS)
+
+
+def test_started_query_keeps_totals_current(spark, sf_small, work):
+    from shoplens.streaming.monthly_sales import start_monthly_sales
+
+    orders = spark.read.parquet(f"{sf_small}/shop_orders.parquet")
+    src = f"{work}/in"
+    _land(orders, src, [F.col("order_id") % 2 == 0], 0)
+    query = start_monthly_sales(spark, src, orders.schema, f"{work}/totals", f"{work}/ckpt",
+                                trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        _land(orders, src, [F.col("order_id") % 2 == 1], 100)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = spark.read.parquet(f"{work}/totals")
+    assert_same_rows([tuple(r) for r in got.collect()],
+                     [tuple(r) for r in reports.monthly_sales(orders).collect()])
