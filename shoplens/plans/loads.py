@@ -148,11 +148,17 @@ SOURCE_OF = {"customers": "customers", "products": "products", "orders": "shop_o
              "order_items": "order_items"}
 
 
-def load_shop_tables(spark: SparkSession, sources: dict[str, DataFrame],
-                     root: str) -> DataFrame:
-    """Offer each source table as one batch, parents first; one result row per table."""
+def load_shop_tables(spark: SparkSession, sources: dict[str, DataFrame], root: str,
+                     snapshots: bool = False) -> DataFrame:
+    """Offer each source table as one batch, parents first; one result row per table.
+
+    ``snapshots=True`` says the sources cannot change during the load (stored
+    Parquet tables), so they are checked and appended without first being
+    copied to the checkpoint folder.
+    """
     S.create_shop_database(spark, root)
-    results = [S.checked_append(spark, sources[spec.name], spec, root) for spec in S.SHOP_SCHEMA]
+    results = [S.checked_append(spark, sources[spec.name], spec, root, materialize=not snapshots)
+               for spec in S.SHOP_SCHEMA]
     return spark.createDataFrame(
         [(r["table_name"], r["rows_offered"], r["bad_rows"], r["accepted"]) for r in results],
         "table_name string, rows_offered bigint, bad_rows bigint, accepted boolean")
@@ -162,4 +168,4 @@ def shop_checked_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the stored shop tables into a new shop database with checks."""
     root = fresh_work_dir(spark, "shop-database")
     sources = {name: read_table(spark, tables_dir, src) for name, src in SOURCE_OF.items()}
-    return load_shop_tables(spark, sources, root)
+    return load_shop_tables(spark, sources, root, snapshots=True)

@@ -221,17 +221,20 @@ def row_faults(spark: SparkSession, batch: DataFrame, spec: TableSpec, root: str
 
 
 def checked_append(spark: SparkSession, batch: DataFrame, spec: TableSpec,
-                   root: str) -> dict[str, object]:
+                   root: str, materialize: bool = True) -> dict[str, object]:
     """Append ``batch`` to the declared table only if no row breaks a constraint.
 
     The batch is first checkpointed, so the rows checked are exactly the rows
-    appended even if its source changes meanwhile. It is checked in one job;
+    appended even if its source changes meanwhile; ``materialize=False``
+    skips that for sources that cannot change, such as a Parquet snapshot,
+    which saves a full copy of a large batch. It is checked in one job;
     if it is clean it is conformed and appended. A rerun finds every key
     already stored and appends nothing. Returns rows offered, bad rows and
     whether the batch was accepted.
     """
-    ensure_checkpoint_dir(spark)
-    batch = batch.checkpoint(eager=True)
+    if materialize:
+        ensure_checkpoint_dir(spark)
+        batch = batch.checkpoint(eager=True)
     flagged = row_faults(spark, batch, spec, root)
     stats = flagged.agg(F.count(F.lit(1)).alias("offered"),
                         F.count_if(F.col("_bad")).alias("bad")).collect()[0]
