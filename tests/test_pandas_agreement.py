@@ -87,3 +87,14 @@ def test_combined_fill_equals_mean_then_mode(spark, rows):
     df = spark.createDataFrame(rows, SCHEMA)
     assert [tuple(r) for r in clean.fill_gaps(df).collect()] == [
         tuple(r) for r in clean.impute_mode(clean.impute_mean(df)).collect()]
+
+
+@SETTINGS
+@given(frames)
+def test_filling_keeps_rows_and_present_values(spark, rows):
+    filled = clean.fill_gaps(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(filled) == len(rows)
+    for before, after in zip(rows, filled):
+        for b, a in zip(before, after):
+            if b is not None:
+                assert a == b
