@@ -198,13 +198,17 @@ def monthly_history(orders: DataFrame) -> DataFrame:
         F.months_between("_start", F.lit(first)).cast("int").alias("_t"))
 
 
-def forecast_revenue(orders: DataFrame, horizon: int = 6) -> DataFrame:
+def forecast_revenue(orders: DataFrame, horizon: int = 6, min_seasonal_months: int = 24
+                     ) -> DataFrame:
     """Trend plus month-of-year model of monthly sales, extended ``horizon`` months.
 
     Returns every history month with its fitted value and the next
-    ``horizon`` months with a forecast and a null actual.
+    ``horizon`` months with a forecast and a null actual. With fewer than
+    ``min_seasonal_months`` months of history the month-of-year terms would
+    rival the observations in number, so only the trend is fitted.
     """
     history = monthly_history(orders)
+    seasonal = history.count() >= min_seasonal_months
     last = history.agg(F.max("_start").alias("_last"), F.max("_t").alias("_tl"))
     future = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"), "_last",
                          "_tl").select(
@@ -213,9 +217,11 @@ def forecast_revenue(orders: DataFrame, horizon: int = 6) -> DataFrame:
         (F.col("_tl") + F.col("_h")).alias("_t"))
     frame = history.unionByName(future).withColumn(
         "_moy", (F.month("_start") - 1).cast("double")).withColumn("_td", F.col("_t").cast("double"))
-    pipeline = Pipeline(stages=[
-        OneHotEncoder(inputCols=["_moy"], outputCols=["_season"], dropLast=True),
-        VectorAssembler(inputCols=["_td", "_season"], outputCol="_features"),
+    stages = [OneHotEncoder(inputCols=["_moy"], outputCols=["_season"], dropLast=True)] \
+        if seasonal else []
+    pipeline = Pipeline(stages=stages + [
+        VectorAssembler(inputCols=["_td", "_season"] if seasonal else ["_td"],
+                        outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="total_sales",
                          predictionCol="forecast", regParam=0.0),
     ])

@@ -90,3 +90,13 @@ def test_forecast_recovers_trend_and_season(spark):
 def test_runs_over_stored_tables(spark, sf_small, name):
     df = getattr(models, name)(spark, sf_small)
     assert df.count() > 0
+
+
+def test_short_history_uses_trend_only(spark):
+    # Made-up orders: eight months on a straight line.
+    rows = [(t, 1, dt.date(2024, t + 1, 10), "Delivered", 100 + 5 * t) for t in range(8)]
+    o = spark.createDataFrame(rows, "order_id long, customer_id long, order_date date, "
+                                    "status string, total_amount int").withColumn(
+        "total_amount", F.col("total_amount").cast("decimal(12,2)"))
+    out = {r.month: r.forecast for r in models.forecast_revenue(o, horizon=2).collect()}
+    assert out["2024-10"] == pytest.approx(100 + 5 * 9, rel=1e-6)
