@@ -111,6 +111,8 @@ def rating_model(features: DataFrame) -> DataFrame:
                          predictionCol="predicted_rating", regParam=0.05),
     ])
     train = features.where((F.col("split") == "train") & F.col("rating").isNotNull())
+    if train.isEmpty():
+        raise ValueError("no rated listings with a price to learn from")
     model = pipeline.fit(train)
     return model.transform(features).select(
         "sku", "split", "rating", F.col("predicted_rating").cast("double"))
@@ -177,7 +179,10 @@ def cancellation_model(features: DataFrame) -> DataFrame:
         LogisticRegression(featuresCol="_features", labelCol="cancelled", regParam=0.01,
                            maxIter=50),
     ])
-    model = pipeline.fit(features.where(F.col("split") == "train"))
+    train = features.where(F.col("split") == "train")
+    if train.isEmpty():
+        raise ValueError("no orders with a status to learn from")
+    model = pipeline.fit(train)
     return model.transform(features).select(
         "order_id", "split", F.col("cancelled").cast("boolean").alias("cancelled"),
         vector_to_array("probability")[1].alias("cancel_probability"))

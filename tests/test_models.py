@@ -100,3 +100,11 @@ def test_short_history_uses_trend_only(spark):
         "total_amount", F.col("total_amount").cast("decimal(12,2)"))
     out = {r.month: r.forecast for r in models.forecast_revenue(o, horizon=2).collect()}
     assert out["2024-10"] == pytest.approx(100 + 5 * 9, rel=1e-6)
+
+
+def test_rating_model_needs_rated_listings(spark):
+    typed = spark.createDataFrame([("S1", "t", "b", "c", 10.0, "9", None)],
+                                  "sku string, title string, brand string, category string, "
+                                  "initial_price double, final_price string, rating double")
+    with pytest.raises(ValueError):
+        models.rating_model(models.listing_features(typed))
