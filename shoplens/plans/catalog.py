@@ -81,6 +81,23 @@ def price_text_patterns(typed: DataFrame, column: str = "final_price") -> DataFr
                  F.min(text).alias("example")))
 
 
+def price_values(typed: DataFrame) -> DataFrame:
+    """Final price as a number beside the initial price, and the discount share.
+
+    ``final_price_value`` is the final price text with thousands separators
+    (commas) removed, when that is a plain number, else null;
+    ``discount_share`` is ``1 - final / initial`` when both are known and the
+    initial price is positive. One row per typed row, copies kept.
+    """
+    text = F.regexp_replace(F.col("final_price"), ",", "")
+    final = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
+    initial = F.col("initial_price")
+    return typed.select(
+        "sku", "initial_price", final.alias("final_price_value"),
+        F.when((initial > 0) & final.isNotNull(), F.lit(1.0) - final / initial)
+        .alias("discount_share"))
+
+
 def near_duplicate_titles(typed: DataFrame) -> DataFrame:
     """Title keys shared by two or more different raw titles.
 
@@ -192,3 +209,8 @@ def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalog_price_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text shapes of the typed catalog's final price, with counts and parseability."""
     return price_text_patterns(typed_catalog(spark, tables_dir), "final_price")
+
+
+def catalog_price_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final prices of the typed catalog as numbers, with the discount they imply."""
+    return price_values(typed_catalog(spark, tables_dir))
