@@ -1,0 +1,139 @@
+"""Text operators over small tables made up for the tests, odd rows included."""
+
+import random
+
+import pytest
+
+import corpus_pipeline
+from shoplens.llm import decontaminate, queries
+from shoplens.llm.license_scan import known_licenses, scan_licenses
+from shoplens.llm.mixing import mix_sources
+from shoplens.llm.page_text import extract_pages
+from shoplens.llm.quality_model import score_quality
+from shoplens.llm.simhash import fingerprint, fingerprint_links, near_duplicates
+from shoplens.llm.toxicity import score_toxicity
+from shoplens.operators.graph import connected_components
+
+DOCS = "doc_id long, text string, lang string, source string, n_chars int, size string, label string, r string"
+LABELS = "doc_id long, quality int, toxic int"
+
+
+def docs(spark, texts, sources=("b", None, "a")):
+    rows = [(i, t, None, sources[i % len(sources)], None, "x", "y", "z") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, DOCS)
+
+
+def words(rng, n, letters="abcdefghij"):
+    return " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(n))
+
+
+def test_mix_reaches_targets(spark):
+    rng = random.Random(4)
+    table = docs(spark, [words(rng, rng.randint(1, 40)) for _ in range(900)] + [None, ""])
+    rows = mix_sources(table).collect()
+    assert len(rows) == 902 and {r.doc_id for r in rows} == set(range(902))
+    for size in {r.source_size for r in rows}:
+        own = [r for r in rows if r.source_size == size]
+        assert sum(r["size"] for r in own) == size
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 20
+        assert all(r.taken <= 3 * r["size"] for r in own)
+    total = sum(r["size"] for r in rows)
+    assert sum({r.source_size: r.target for r in rows}.values()) == pytest.approx(total)
+    assert sorted(rows) == sorted(mix_sources(table.repartition(5)).collect())
+    assert mix_sources(table.limit(0)).count() == 0
+
+
+def test_small_source_stops_at_three_epochs(spark):
+    table = docs(spark, ["w " * 10] * 3 + ["w " * 500] * 40, sources=("a",)).selectExpr(
+        "doc_id", "text", "if(doc_id < 3, 'z', 'a') AS source")
+    taken = {r.doc_id: r.taken for r in mix_sources(table).collect()}
+    assert [taken[i] for i in range(3)] == [30, 30, 30]
+
+
+def test_near_duplicates_equal_all_pairs(spark):
+    rng = random.Random(8)
+    base = words(rng, 300)
+    texts = [None, "", "one", "one", base, base + " more", base + " more words", words(rng, 300), words(rng, 50)]
+    prints = [fingerprint(t or "") for t in texts]
+    least = list(range(len(texts)))
+    for _ in texts:
+        least = [min(least[j] for j in range(len(texts)) if (prints[i] ^ prints[j]).bit_count() <= 4)
+                 for i in range(len(texts))]
+    rows = {r.doc_id: r for r in near_duplicates(docs(spark, texts)).collect()}
+    assert [rows[i].component_id for i in range(len(texts))] == least
+    assert [rows[i].fingerprint for i in range(len(texts))] == [f"{p:016x}" for p in prints]
+    assert near_duplicates(docs(spark, texts).limit(0)).count() == 0
+
+
+def test_large_blocks_link_like_small_ones(spark):
+    rng = random.Random(6)
+    near = {7 ^ (1 << rng.randrange(60)) ^ (1 << rng.randrange(60)) for _ in range(40)}
+    table = spark.createDataFrame([(v,) for v in near | {1 << 61, (1 << 62) - 5}], "fp long")
+    small, large = ({tuple(r) for r in connected_components(fingerprint_links(table, 4, n)).collect()}
+                    for n in (4096, 3))
+    assert small == large and small
+
+
+def test_benchmark_text_is_removed(spark, monkeypatch):
+    rng = random.Random(2)
+    items = [words(rng, 15) for _ in range(3)]
+    clean = words(rng, 60, "klmnop")
+    table = docs(spark, [clean, f"{clean} {items[0]} {clean}", items[1], None, "", f"{items[2]} {items[0]} {clean}"])
+    bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(None, None)], "item_id int, text string")
+    for limit in (10**6, 50):  # one shard, then a shard for each item
+        monkeypatch.setattr(decontaminate, "SHARD_CHARS", limit)
+        found = {r.doc_id: r["_found"] for r in decontaminate.with_benchmark_hits(table, bench).collect()}
+        assert found[1]["spans"] == [[60, 75]] and found[1]["items"] == ["0"]
+        assert found[5]["spans"] == [[0, 30]] and found[5]["items"] == ["0", "2"]
+        kept = {r.doc_id: r.text for r in decontaminate.remove_benchmark_text(table, bench).collect()}
+        assert set(kept) == {0, 1, 3, 4, 5}
+        assert kept[0] == clean and kept[1].split() == (clean + " " + clean).split()
+
+
+def test_licences(spark):
+    known = {r.license: r.text for r in known_licenses(spark).collect()}
+    mit = "Copyright (c) 2020 Jo\n\n" + known["MIT"].replace("sublicense", "sub-license").upper()
+    rows = scan_licenses(docs(spark, [mit, known["ISC"], known["MIT"] + " More.", None, ""]), known_licenses(spark))
+    assert {r.doc_id: r.license for r in rows.collect()} == {0: "MIT", 1: "ISC", 2: None, 3: None, 4: None}
+
+
+def test_classifiers_on_held_out_rows(spark):
+    rng = random.Random(9)
+    texts, labels = [], []
+    for i in range(600):
+        text, toxic, good = words(rng, 40), i % 4 == 0, i % 3 > 0
+        text = f"{text} nastyword{'s' * (i % 3)} {words(rng, 9)}" if toxic else text
+        texts.append(text if good else text.upper().replace(" ", "!! "))
+        labels.append((i, int(good), int(toxic)))
+    table = docs(spark, texts + [None, ""])
+    marks = spark.createDataFrame(labels + [(None, 1, 1), (5000, None, None)], LABELS)
+    quality = {r.doc_id: r.score for r in score_quality(table, marks).collect()}
+    assert all((quality[i] >= 0.5) == bool(good) for i, good, _ in labels) and len(quality) == 602
+    toxic = {r.doc_id: r.toxicity.score for r in score_toxicity(table, marks).collect()}
+    assert all((toxic[i] >= 0.5) == bool(bad) for i, _, bad in labels) and toxic[600] < 0.1
+    none = marks.limit(0)
+    assert {r.score for r in score_quality(table, none).collect()} == {0.5}
+    assert {r.toxicity.score for r in score_toxicity(table, none).collect()} == {0.0}
+
+
+def test_pages(spark):
+    page = "<nav>Menu</nav><div>Slogan of the site</div><div>{}</div>"  # made up
+    rows = [(1, "http://a.org/x/1", page.format("A first story of some length")),
+            (2, "http://www.a.org/x/2", page.format("Quite another story, also long")),
+            (3, None, page.format("alone")), (4, "http://b.org", None), (4, "http://b.org", None)]
+    table = spark.createDataFrame(rows, "page_id int, url string, html string").coalesce(1)
+    got = sorted((r.page_id, r.text) for r in extract_pages(table).collect())
+    assert [t for _, t in got[2:]] == ["Slogan of the site\nalone", "", ""]
+    assert "first story" in got[0][1] and "another story" in got[1][1]
+    assert extract_pages(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_jobs_take_odd_tables(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    n = spark.read.parquet(f"{tables}/documents.parquet").count()
+    for job in (queries.document_personal_data, queries.document_repetition, queries.document_token_counts,
+                queries.document_benchmark_overlap, queries.document_mix, queries.document_near_duplicates):
+        assert job(spark, tables).count() == n
+    mixed = corpus_pipeline.run(spark, tables)
+    assert 0 < mixed.count() < n
