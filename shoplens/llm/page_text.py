@@ -141,7 +141,7 @@ def common_lines(left: list[str], right: list[str]) -> set[int]:
 def main_text(page: list[tuple[str, int]], neighbours: list[list[tuple[str, int]]]) -> str:
     """Text lines of ``page`` that no neighbour shares and that aren't marked as something else.
 
-    A neighbour that shares more than half of the page's possible main text is a copy of it
+    A neighbour that shares over four fifths of the page's possible main text is a copy of it
     and says nothing about the template, so those lines stay.
     """
     at = [i for i, (_, place) in enumerate(page) if place < 2]
@@ -150,7 +150,7 @@ def main_text(page: list[tuple[str, int]], neighbours: list[list[tuple[str, int]
         common = {at[i] for i in common_lines([page[i][0] for i in at],
                                               [text for text, place in other if place < 2])}
         own = sum(len(text) for text, place in page if place)
-        if 2 * sum(len(page[i][0]) for i in common if page[i][1]) <= own:
+        if 5 * sum(len(page[i][0]) for i in common if page[i][1]) <= 4 * own:
             shared |= common
     return "\n".join(text for i, (text, place) in enumerate(page) if place and i not in shared)
 
