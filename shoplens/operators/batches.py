@@ -33,8 +33,8 @@ TEXT_LIMITS = {"first_name": 50, "last_name": 50, "email": 100, "city": 50, "sta
 REQUIRED = ["customer_id", "first_name", "last_name", "email", "city", "state", "join_date"]
 CUSTOMER_COLUMNS = ["customer_id", "first_name", "last_name", "email", "city", "state",
                     "join_date", "is_premium"]
-SIGNED_INTEGER = r"^[+-]?[0-9]+$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+SIGNED_INTEGER = r"^[+-]?[0-9]+\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 FLAG_TEXT = ("true", "false", "1", "0")
 
 
@@ -178,7 +178,7 @@ def own_faults(rows: DataFrame, stored: DataFrame) -> DataFrame:
             .unionByName(id_clash).unionByName(email_clash).distinct())
 
 
-def _resolve_cross_batch(keys: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def _resolve_cross_batch(keys: DataFrame) -> DataFrame:
     """Accept/reject batches that share keys, in ascending batch_id order.
 
     ``keys`` holds (batch_id, key) for candidate batches. Returns
@@ -196,9 +196,7 @@ def _resolve_cross_batch(keys: DataFrame, max_rounds: int = 10_000) -> DataFrame
     ).select("batch_id", F.when(F.col("_c"), F.lit("U")).otherwise(F.lit("A")).alias("status"))
     state = state.checkpoint(eager=True)
     contested = contested.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        if state.where(F.col("status") == "U").limit(1).count() == 0:
-            break
+    while state.where(F.col("status") == "U").limit(1).count():
         live = contested.join(state.where(F.col("status") != "R"), "batch_id")
         per_key = live.groupBy("key").agg(
             F.min(F.when(F.col("status") == "U", F.col("batch_id"))).alias("_min_u"),
@@ -215,8 +213,6 @@ def _resolve_cross_batch(keys: DataFrame, max_rounds: int = 10_000) -> DataFrame
             .when(F.col("_first"), F.lit("A"))
             .otherwise(F.lit("U")).alias("status"),
         ).checkpoint(eager=True)
-    else:
-        raise RuntimeError("batch decisions did not settle")
     return state.select("batch_id", (F.col("status") == "A").alias("accepted"))
 
 

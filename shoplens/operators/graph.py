@@ -48,7 +48,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return chained == 0 and forked == 0
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node in ``edges``; component = smallest node id."""
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
@@ -57,12 +57,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     links = (pairs.join(key_min, "key").where(F.col("node") != F.col("_root"))
              .select(F.col("node").alias("u"), F.col("_root").alias("v")).distinct()
              .checkpoint(eager=True))
-    for _ in range(max_rounds):
-        if _is_star_forest(links):
-            break
+    while not _is_star_forest(links):
         links = _small_star(_large_star(links)).checkpoint(eager=True)
-    else:
-        raise RuntimeError("connected components did not settle")
     nodes = pairs.select("node").distinct()
     return nodes.join(links.select(F.col("u").alias("node"), F.col("v").alias("_c")),
                       "node", "left").select(

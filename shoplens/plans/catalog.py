@@ -10,13 +10,13 @@ tables_dir)`` functions run them over the stored ``catalog_listings`` table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.text import title_key
 from shoplens.operators import clean, profile
 from shoplens.session import fresh_work_dir
-from shoplens.sources.csv import PLAIN_NUMBER, read_csv, type_cells, write_csv
+from shoplens.sources.csv import PLAIN_NUMBER, apply_types, read_csv, type_cells, write_csv
 from shoplens.sources.tables import CATALOG_TABLE, read_table
 
 
@@ -44,7 +44,7 @@ def export_clean_catalog(spark: SparkSession, csv_in: str, csv_out: str) -> Data
     with a header and no index column, replacing earlier output, and returns
     the rows read back from ``csv_out`` with the written types.
     """
-    cleaned = clean_catalog(read_csv(spark, csv_in))
+    cleaned = clean_catalog(read_csv(spark, csv_in, parse_once=True))
     write_csv(cleaned, csv_out)
     return read_csv(spark, csv_out, schema=cleaned.schema)
 
@@ -64,6 +64,13 @@ def brand_rating_summary(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def without_separators(text: Column) -> Column:
+    """Number text without thousands separators, which stand before groups of three digits;
+    other text, such as a decimal comma, is unchanged."""
+    grouped = text.rlike(r"^[+-]?[0-9]{1,3}(,[0-9]{3})+(\.[0-9]*)?\z")
+    return F.when(grouped, F.regexp_replace(text, ",", "")).otherwise(text)
+
+
 def price_text_patterns(typed: DataFrame, column: str = "final_price") -> DataFrame:
     """Shapes of a price column's text, with counts and whether each shape parses.
 
@@ -73,7 +80,7 @@ def price_text_patterns(typed: DataFrame, column: str = "final_price") -> DataFr
     One aggregate per shape; ``example`` is the smallest value of the shape.
     """
     text = F.col(column)
-    plain = F.regexp_replace(text, ",", "").rlike(PLAIN_NUMBER)
+    plain = without_separators(text).rlike(PLAIN_NUMBER)
     return (typed.where(text.isNotNull())
             .groupBy(F.regexp_replace(text, "[0-9]", "9").alias("pattern"))
             .agg(F.count(F.lit(1)).alias("listings"),
@@ -89,7 +96,7 @@ def price_values(typed: DataFrame) -> DataFrame:
     ``discount_share`` is ``1 - final / initial`` when both are known and the
     initial price is positive. One row per typed row, copies kept.
     """
-    text = F.regexp_replace(F.col("final_price"), ",", "")
+    text = without_separators(F.col("final_price").cast("string"))
     final = F.when(text.rlike(PLAIN_NUMBER), text.try_cast("double"))
     initial = F.col("initial_price")
     return typed.select(
@@ -118,9 +125,10 @@ def near_duplicate_titles(typed: DataFrame) -> DataFrame:
 # Jobs over the stored catalog table
 # ---------------------------------------------------------------------------
 
-def typed_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of the stored catalog cells."""
-    return type_cells(read_table(spark, tables_dir, CATALOG_TABLE))
+def typed_catalog(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Typed rows of the stored catalog cells; only ``columns`` are read, if any are named."""
+    cells = read_table(spark, tables_dir, CATALOG_TABLE)
+    return type_cells(cells.select(*columns) if columns else cells)
 
 
 def catalog_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +138,7 @@ def catalog_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row and column count of the typed catalog."""
-    return profile.shape(typed_catalog(spark, tables_dir))
+    return profile.shape(read_table(spark, tables_dir, CATALOG_TABLE))
 
 
 def catalog_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +148,7 @@ def catalog_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing values per catalog column (tokens count as missing)."""
-    return profile.null_counts(typed_catalog(spark, tables_dir))
+    return profile.null_counts(apply_types(read_table(spark, tables_dir, CATALOG_TABLE), {}))
 
 
 def catalog_impute_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,7 +173,7 @@ def catalog_duplicates_removed(spark: SparkSession, tables_dir: str) -> DataFram
 
 def catalog_selected_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, rating and final price of every filled catalog row."""
-    return fill_gaps(typed_catalog(spark, tables_dir)).select("title", "rating", "final_price")
+    return fill_gaps(typed_catalog(spark, tables_dir, "title", "rating", "final_price"))
 
 
 def catalog_numeric_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -185,7 +193,7 @@ def catalog_rating_above_four(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def catalog_total_amount(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, price, rating count and their product for every typed row."""
-    typed = typed_catalog(spark, tables_dir)
+    typed = typed_catalog(spark, tables_dir, "title", "initial_price", "ratings_count")
     return clean.add_product(typed, "initial_price", "ratings_count", "total_amount").select(
         "title", "initial_price", "ratings_count", "total_amount")
 
@@ -197,7 +205,7 @@ def catalog_brand_rating_summary(spark: SparkSession, tables_dir: str) -> DataFr
 
 def catalog_near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title keys shared by several raw titles of the typed catalog."""
-    return near_duplicate_titles(typed_catalog(spark, tables_dir))
+    return near_duplicate_titles(typed_catalog(spark, tables_dir, "title"))
 
 
 def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,9 +216,9 @@ def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_price_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text shapes of the typed catalog's final price, with counts and parseability."""
-    return price_text_patterns(typed_catalog(spark, tables_dir), "final_price")
+    return price_text_patterns(typed_catalog(spark, tables_dir, "final_price"), "final_price")
 
 
 def catalog_price_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final prices of the typed catalog as numbers, with the discount they imply."""
-    return price_values(typed_catalog(spark, tables_dir))
+    return price_values(typed_catalog(spark, tables_dir, "sku", "initial_price", "final_price"))

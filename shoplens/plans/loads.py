@@ -10,6 +10,8 @@ and converges to the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,17 +45,25 @@ def _stored_customers(spark: SparkSession, customers_path: str,
     return base_customers.select(*B.CUSTOMER_COLUMNS).unionByName(appended)
 
 
-def sync_accepted_rows(spark: SparkSession, rows: DataFrame, customers_path: str,
-                       log_path: str, base_customers: DataFrame | None = None) -> None:
-    """Append rows of logged, accepted batches that the table does not hold yet.
+def _judged_path(log_path: str) -> str:
+    """Where the rows that decisions were made on are kept, beside the log."""
+    return log_path.rstrip("/") + "_rows"
+
 
-    Accepted rows carry ids that were new when decided, so "not held yet" is
-    an anti join on customer_id; running this twice appends nothing.
+def sync_accepted_rows(spark: SparkSession, customers_path: str, log_path: str,
+                       base_customers: DataFrame | None = None) -> None:
+    """Append the judged rows of accepted batches that the table does not hold yet.
+
+    Only rows that a logged decision was made on are appended, never rows of
+    the batch that arrive later. Accepted rows carry ids that were new when
+    decided, so "not held yet" is an anti join on customer_id; running this
+    twice appends nothing.
     """
-    log = _read_or_empty(spark, log_path, DECISION_SCHEMA)
-    accepted = log.where(F.col("accepted")).select("batch_id")
+    log = spark.read.schema(DECISION_SCHEMA + ", load_id string").parquet(log_path)
+    accepted = log.where(F.col("accepted")).select("batch_id", "load_id")
+    rows = spark.read.parquet(_judged_path(log_path))
     stored_ids = _stored_customers(spark, customers_path, base_customers).select("customer_id")
-    pending = (B.conformed_rows(rows.join(accepted, "batch_id", "left_semi"))
+    pending = (B.conformed_rows(rows.join(accepted, ["batch_id", "load_id"], "left_semi"))
                .join(stored_ids, "customer_id", "left_anti")
                .select(*B.CUSTOMER_COLUMNS))
     pending = pending.checkpoint(eager=True)
@@ -78,14 +88,17 @@ def load_customer_batches(spark: SparkSession, batches: DataFrame, customers_pat
     rows = B.distinct_rows(batches)
     if has_data(spark, log_path):
         # Finish the appends of an earlier run that stopped after logging.
-        sync_accepted_rows(spark, rows, customers_path, log_path, base_customers)
+        sync_accepted_rows(spark, customers_path, log_path, base_customers)
     log = _read_or_empty(spark, log_path, DECISION_SCHEMA)
-    pending = rows.join(log.select("batch_id"), "batch_id", "left_anti").checkpoint(eager=True)
+    pending = rows.join(log.select("batch_id"), "batch_id", "left_anti")
     if not pending.isEmpty():
+        load_id = uuid.uuid4().hex
+        pending.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(_judged_path(log_path))
+        pending = spark.read.parquet(_judged_path(log_path)).where(F.col("load_id") == load_id)
         stored = _stored_customers(spark, customers_path, base_customers)
         decisions = B.decide_batches(pending, stored)
-        decisions.write.mode("append").parquet(log_path)
-        sync_accepted_rows(spark, pending, customers_path, log_path, base_customers)
+        decisions.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(log_path)
+        sync_accepted_rows(spark, customers_path, log_path, base_customers)
     return _read_or_empty(spark, log_path, DECISION_SCHEMA)
 
 

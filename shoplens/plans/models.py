@@ -9,10 +9,11 @@ stable across runs and partitionings.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,10 +103,8 @@ def listing_features(typed: DataFrame) -> DataFrame:
 def rating_model(features: DataFrame) -> DataFrame:
     """Linear model of rating; predictions for every listing, train and test."""
     pipeline = Pipeline(stages=[
-        StringIndexer(inputCols=["_brand", "_category"], outputCols=["_bi", "_ci"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_bi", "_ci"], outputCols=["_bv", "_cv"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["_log_price", "_discount", "_bv", "_cv"],
+        FeatureHasher(inputCols=["_brand", "_category"], outputCol="_names", numFeatures=1024),
+        VectorAssembler(inputCols=["_log_price", "_discount", "_names"],
                         outputCol="_features"),
         LinearRegression(featuresCol="_features", labelCol="rating",
                          predictionCol="predicted_rating", regParam=0.05),
@@ -203,38 +202,40 @@ def monthly_history(orders: DataFrame) -> DataFrame:
         F.months_between("_start", F.lit(first)).cast("int").alias("_t"))
 
 
-def forecast_revenue(orders: DataFrame, horizon: int = 6, min_seasonal_months: int = 24
-                     ) -> DataFrame:
+def _trend_and_season(history: list[tuple[int, int, float]]) -> tuple[float, float, list[float]]:
+    """Least-squares level, slope and month-of-year terms of (index, month, sales) rows."""
+    if not history:
+        raise ValueError("no months with sales to learn from")
+    index, month, sales = map(np.array, zip(*history))
+    terms = np.column_stack([np.ones(len(index)), index, month[:, None] == np.arange(1, 13)])
+    penalty = np.column_stack([np.zeros((12, 2)), np.eye(12) * 1e-4])
+    fit = np.linalg.lstsq(np.vstack([terms, penalty]), np.append(sales, np.zeros(12)), rcond=None)[0]
+    return float(fit[0]), float(fit[1]), fit[2:].tolist()
+
+
+def forecast_revenue(orders: DataFrame, horizon: int = 6) -> DataFrame:
     """Trend plus month-of-year model of monthly sales, extended ``horizon`` months.
 
     Returns every history month with its fitted value and the next
-    ``horizon`` months with a forecast and a null actual. With fewer than
-    ``min_seasonal_months`` months of history the month-of-year terms would
-    rival the observations in number, so only the trend is fitted.
+    ``horizon`` months with a forecast and a null actual. A slight ridge penalty on the
+    month-of-year terms leaves to the trend what both could explain, so one
+    model serves histories of any length.
     """
     history = monthly_history(orders)
-    seasonal = history.count() >= min_seasonal_months
     last = history.agg(F.max("_start").alias("_last"), F.max("_t").alias("_tl"))
     future = last.select(F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"), "_last",
                          "_tl").select(
         F.add_months("_last", F.col("_h")).alias("_start"),
         F.lit(None).cast("double").alias("total_sales"),
-        (F.col("_tl") + F.col("_h")).alias("_t"))
-    frame = history.unionByName(future).withColumn(
-        "_moy", (F.month("_start") - 1).cast("double")).withColumn("_td", F.col("_t").cast("double"))
-    stages = [OneHotEncoder(inputCols=["_moy"], outputCols=["_season"], dropLast=True)] \
-        if seasonal else []
-    pipeline = Pipeline(stages=stages + [
-        VectorAssembler(inputCols=["_td", "_season"] if seasonal else ["_td"],
-                        outputCol="_features"),
-        LinearRegression(featuresCol="_features", labelCol="total_sales",
-                         predictionCol="forecast", regParam=0.0),
-    ])
-    model = pipeline.fit(frame.where(F.col("total_sales").isNotNull()))
-    return model.transform(frame).select(
+        (F.col("_tl") + F.col("_h")).alias("_t"), F.lit(True).alias("is_forecast"))
+    frame = history.withColumn("is_forecast", F.lit(False)).unionByName(future)
+    known = history.where(F.col("total_sales").isNotNull()).select(
+        "_t", F.month("_start").alias("_month"), "total_sales").orderBy("_t").collect()
+    level, slope, season = _trend_and_season([tuple(r) for r in known])
+    monthly = F.element_at(F.array(*[F.lit(v) for v in season]), F.month("_start"))
+    return frame.select(
         month_label("_start").alias("month"), "total_sales",
-        F.col("forecast").cast("double").alias("forecast"),
-        F.col("total_sales").isNull().alias("is_forecast"))
+        (F.lit(level) + F.lit(slope) * F.col("_t") + monthly).alias("forecast"), "is_forecast")
 
 
 # ---------------------------------------------------------------------------

@@ -30,8 +30,8 @@ MISSING_TOKENS = (
     "nan", "null",
 )
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOOLEAN_TEXT = ("True", "False")
 
 # Options that keep cell text byte for byte: RFC 4180 quoting with doubled

@@ -208,8 +208,7 @@ def row_faults(spark: SparkSession, batch: DataFrame, spec: TableSpec, root: str
     for key, (parent, parent_key) in spec.foreign_keys.items():
         parent_spec = next(s for s in SHOP_SCHEMA if s.name == parent)
         parent_keys = read_stored(spark, root, parent_spec).select(
-            F.col(parent_key).cast("long").alias("_p")).distinct().withColumn(
-            f"_ref_{key}", F.lit(True))
+            F.col(parent_key).cast("long").alias("_p"), F.lit(True).alias(f"_ref_{key}"))
         flagged = flagged.join(parent_keys, F.col(key).cast("long") == F.col("_p"), "left").drop(
             "_p")
     bad = F.col("_row_bad")

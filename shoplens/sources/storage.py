@@ -19,6 +19,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def has_data(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` is a committed Spark output (has a _SUCCESS marker)."""
-    fs, hpath = _fs_and_path(spark, path.rstrip("/") + "/_SUCCESS")
-    return bool(fs.exists(hpath))
+    """True when the folder ``path`` holds finished data files, with or without a marker."""
+    fs, hpath = _fs_and_path(spark, path)
+    return bool(fs.exists(hpath)) and any(
+        not f.getPath().getName().startswith(("_", ".")) for f in fs.listStatus(hpath))

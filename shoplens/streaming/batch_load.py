@@ -20,7 +20,7 @@ from shoplens.streaming.common import AVAILABLE_NOW, read_parquet_stream, run_un
 
 def start_batch_load(spark: SparkSession, source: str, schema, customers_path: str,
                      log_path: str, checkpoint: str, base_customers: DataFrame | None = None,
-                     trigger: dict | None = None, files_per_trigger: int = 1) -> StreamingQuery:
+                     trigger: dict | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
     """Start loading batch files landing in ``source``.
 
     ``customers_path`` and ``base_customers`` are as in
@@ -38,7 +38,7 @@ def start_batch_load(spark: SparkSession, source: str, schema, customers_path: s
 
 def run_batch_load(spark: SparkSession, source: str, schema, customers_path: str,
                    log_path: str, checkpoint: str, base_customers: DataFrame | None = None,
-                   files_per_trigger: int = 1) -> DataFrame:
+                   files_per_trigger: int | None = None) -> DataFrame:
     """Process every batch file available in ``source``; returns the decision log."""
     run_until_caught_up(start_batch_load(spark, source, schema, customers_path, log_path,
                                          checkpoint, base_customers,

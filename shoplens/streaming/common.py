@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def read_parquet_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1
+def read_parquet_stream(spark: SparkSession, path: str, schema, files_per_trigger: int | None = None
                         ) -> DataFrame:
-    """Parquet files landing in ``path`` as a stream, oldest files first."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(path))
+    """Parquet files landing in ``path`` as a stream, oldest files first.
+
+    A micro-batch takes all files that have landed, or at most ``files_per_trigger``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
 
 
 AVAILABLE_NOW = {"availableNow": True}

@@ -26,7 +26,7 @@ def monthly_totals(orders: DataFrame) -> DataFrame:
 
 def start_monthly_sales(spark: SparkSession, source: str, schema, totals_path: str,
                         checkpoint: str, trigger: dict | None = None,
-                        files_per_trigger: int = 1) -> StreamingQuery:
+                        files_per_trigger: int | None = None) -> StreamingQuery:
     """Start keeping ``totals_path`` current from order files landing in ``source``.
 
     ``trigger`` takes ``DataStreamWriter.trigger`` arguments, for example
@@ -44,7 +44,7 @@ def start_monthly_sales(spark: SparkSession, source: str, schema, totals_path: s
 
 
 def run_monthly_sales(spark: SparkSession, source: str, schema, totals_path: str,
-                      checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+                      checkpoint: str, files_per_trigger: int | None = None) -> DataFrame:
     """Process every order file available in ``source``; returns the totals table."""
     run_until_caught_up(start_monthly_sales(spark, source, schema, totals_path, checkpoint,
                                             files_per_trigger=files_per_trigger))

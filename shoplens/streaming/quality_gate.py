@@ -41,7 +41,7 @@ def classify(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 def start_quality_gate(spark: SparkSession, source: str, schema, customers: DataFrame,
                        accepted_path: str, quarantine_path: str, checkpoint: str,
-                       trigger: dict | None = None, files_per_trigger: int = 1) -> StreamingQuery:
+                       trigger: dict | None = None, files_per_trigger: int | None = None) -> StreamingQuery:
     """Start routing order files landing in ``source`` to the accepted or quarantine table."""
     orders = read_parquet_stream(spark, source, schema, files_per_trigger)
 
@@ -60,7 +60,7 @@ def start_quality_gate(spark: SparkSession, source: str, schema, customers: Data
 
 def run_quality_gate(spark: SparkSession, source: str, schema, customers: DataFrame,
                      accepted_path: str, quarantine_path: str, checkpoint: str,
-                     files_per_trigger: int = 1) -> None:
+                     files_per_trigger: int | None = None) -> None:
     """Route every order file available in ``source`` to the accepted or quarantine table."""
     run_until_caught_up(start_quality_gate(spark, source, schema, customers, accepted_path,
                                            quarantine_path, checkpoint,

@@ -17,7 +17,7 @@ from shoplens.streaming.common import AVAILABLE_NOW, read_parquet_stream, run_un
 
 def start_top_products(spark: SparkSession, source: str, schema, products: DataFrame,
                        top_path: str, checkpoint: str, k: int = 5, trigger: dict | None = None,
-                       files_per_trigger: int = 1) -> StreamingQuery:
+                       files_per_trigger: int | None = None) -> StreamingQuery:
     """Start keeping the top-k table at ``top_path`` current from landing line files."""
     lines = read_parquet_stream(spark, source, schema, files_per_trigger)
     per_name = (lines.join(products.select("product_id", "product_name"), "product_id")
@@ -34,7 +34,7 @@ def start_top_products(spark: SparkSession, source: str, schema, products: DataF
 
 def run_top_products(spark: SparkSession, source: str, schema, products: DataFrame,
                      top_path: str, checkpoint: str, k: int = 5,
-                     files_per_trigger: int = 1) -> DataFrame:
+                     files_per_trigger: int | None = None) -> DataFrame:
     """Process every line file available in ``source``; returns the current top-k table."""
     run_until_caught_up(start_top_products(spark, source, schema, products, top_path,
                                            checkpoint, k, files_per_trigger=files_per_trigger))

@@ -116,15 +116,17 @@ def test_base_table_is_never_written(spark, sf_tiny):
     assert base.count() == spark.read.parquet(f"{sf_tiny}/customers.parquet").count()
 
 
-def test_resume_after_stop_between_log_and_append(spark, sf_tiny):
+def test_resume_after_stop_between_log_and_append(spark, sf_tiny, monkeypatch):
     work = tempfile.mkdtemp(prefix="batch-load-")
     target, log = f"{work}/customers", f"{work}/log"
     batches = spark.read.parquet(f"{sf_tiny}/customer_batches.parquet")
     base = _customers(spark, sf_tiny)
     base.select(*B.CUSTOMER_COLUMNS).write.parquet(target)
-    rows = B.distinct_rows(batches)
     # Simulate a stop: decisions logged, rows not yet appended.
-    B.decide_batches(rows, spark.read.parquet(target)).write.parquet(log)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(loads, "sync_accepted_rows", lambda *args: None)
+        loads.load_customer_batches(spark, batches, target, log)
+    assert spark.read.parquet(target).count() == base.count()
     resumed = loads.load_customer_batches(spark, batches, target, log)
     accepted_rows = sum(r.row_count for r in resumed.collect() if r.accepted)
     assert spark.read.parquet(target).count() == base.count() + accepted_rows
