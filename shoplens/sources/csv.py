@@ -35,12 +35,11 @@ PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 BOOLEAN_TEXT = ("True", "False")
 
 # Options that keep cell text byte for byte: RFC 4180 quoting with doubled
-# quotes, no trimming, records may span lines.
+# quotes, no trimming.
 _READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "PERMISSIVE",
@@ -131,21 +130,26 @@ def type_cells(cells: DataFrame) -> DataFrame:
     return apply_types(cells, infer_types(cells))
 
 
-def read_csv_cells(spark: SparkSession, path: str) -> DataFrame:
-    """Every record of the CSV file(s) at ``path`` as raw string cells."""
-    return spark.read.options(**_READ_OPTIONS).option("inferSchema", "false").csv(path)
+def read_csv_cells(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Every record of the CSV file(s) at ``path`` as raw string cells.
+
+    Records may span lines, so a file is read by one task. If no cell holds a line break,
+    ``multi_line=False`` lets many tasks share a large file.
+    """
+    return spark.read.options(**_READ_OPTIONS, multiLine=multi_line, inferSchema=False).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             parse_once: bool = False) -> DataFrame:
+             parse_once: bool = False, multi_line: bool = True) -> DataFrame:
     """Read CSV with a header, nulling missing-value tokens and typing columns.
 
     Without ``schema`` the types are inferred over all rows; with it, the
     columns are cast to the given types (no inference pass). With
     ``parse_once`` the parsed cells are checkpointed first, so a job that
-    makes several passes over the result parses the text only once.
+    makes several passes over the result parses the text only once. ``multi_line``
+    is that of ``read_csv_cells``.
     """
-    cells = read_csv_cells(spark, path)
+    cells = read_csv_cells(spark, path, multi_line)
     if parse_once:
         ensure_checkpoint_dir(spark)
         cells = cells.checkpoint(eager=True)
