@@ -17,7 +17,7 @@ batches: a batch with a fault of its own or a clash with the stored table is
 rejected outright, and the remaining clashes between batches (shared ids or
 emails) are resolved by rounds over a (batch, key) table, where a batch is
 accepted once every lower batch sharing a key with it is rejected, and
-rejected as soon as one of them is accepted.
+rejected as soon as one of them is accepted (:func:`resolve_batches`).
 """
 
 from __future__ import annotations
@@ -178,42 +178,33 @@ def own_faults(rows: DataFrame, stored: DataFrame) -> DataFrame:
             .unionByName(id_clash).unionByName(email_clash).distinct())
 
 
-def _resolve_cross_batch(keys: DataFrame) -> DataFrame:
+def resolve_batches(keys: DataFrame) -> DataFrame:
     """Accept/reject batches that share keys, in ascending batch_id order.
 
-    ``keys`` holds (batch_id, key) for candidate batches. Returns
-    (batch_id, accepted) for every candidate. Each round is two aggregates
-    over the (batch, key) table; the loop ends when no batch is undecided,
-    which takes as many rounds as the longest chain of clashing batches.
+    ``keys`` holds distinct (batch_id, key) for candidate batches. Returns
+    (batch_id, accepted) for every candidate. In each round the batches that
+    come first on all their keys are accepted and the others on those keys
+    rejected; only undecided batches go on, so there are as many rounds as the
+    longest chain of clashing batches.
     """
     ensure_checkpoint_dir(keys.sparkSession)
+    keys = keys.checkpoint(eager=True)
     sharing = keys.groupBy("key").agg(F.count(F.lit(1)).alias("_holders")).where(
         F.col("_holders") > 1).select("key")
-    contested = keys.join(sharing, "key", "left_semi")
-    # Batches whose keys are all their own are accepted at once.
-    state = keys.select("batch_id").distinct().join(
-        contested.select("batch_id").distinct().withColumn("_c", F.lit(True)), "batch_id", "left"
-    ).select("batch_id", F.when(F.col("_c"), F.lit("U")).otherwise(F.lit("A")).alias("status"))
-    state = state.checkpoint(eager=True)
-    contested = contested.checkpoint(eager=True)
-    while state.where(F.col("status") == "U").limit(1).count():
-        live = contested.join(state.where(F.col("status") != "R"), "batch_id")
-        per_key = live.groupBy("key").agg(
-            F.min(F.when(F.col("status") == "U", F.col("batch_id"))).alias("_min_u"),
-            F.max(F.col("status") == "A").alias("_has_a"),
-        )
-        votes = live.where(F.col("status") == "U").join(per_key, "key").groupBy("batch_id").agg(
-            F.max(F.col("_has_a")).alias("_blocked"),
-            F.min(F.col("_min_u") == F.col("batch_id")).alias("_first"),
-        )
-        state = state.join(votes, "batch_id", "left").select(
-            "batch_id",
-            F.when(F.col("status") != "U", F.col("status"))
-            .when(F.col("_blocked"), F.lit("R"))
-            .when(F.col("_first"), F.lit("A"))
-            .otherwise(F.lit("U")).alias("status"),
-        ).checkpoint(eager=True)
-    return state.select("batch_id", (F.col("status") == "A").alias("accepted"))
+    clashing = keys.join(sharing, "key", "left_semi").select("batch_id").distinct()
+    live = keys.join(clashing, "batch_id", "left_semi").checkpoint(eager=True)
+    decided = keys.select("batch_id").distinct().join(clashing, "batch_id", "left_anti").withColumn(
+        "accepted", F.lit(True))
+    while not live.isEmpty():
+        first = live.groupBy("key").agg(F.min("batch_id").alias("_first"))
+        won = live.join(first, "key").groupBy("batch_id").agg(
+            F.bool_and(F.col("batch_id") == F.col("_first")).alias("accepted"))
+        taken = live.join(won.where("accepted"), "batch_id", "left_semi").select("key").distinct()
+        settled = live.join(taken, "key", "left_semi").select("batch_id").distinct().join(
+            won, "batch_id").checkpoint(eager=True)
+        decided = decided.unionByName(settled)
+        live = live.join(settled, "batch_id", "left_anti").checkpoint(eager=True)
+    return decided
 
 
 def decide_batches(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -236,7 +227,7 @@ def decide_batches(rows: DataFrame, stored: DataFrame) -> DataFrame:
         ), lambda x: x.isNotNull())).alias("key"),
     ).distinct()
     candidate_ids = candidates.select("batch_id").distinct()
-    resolved = _resolve_cross_batch(keys.unionByName(
+    resolved = resolve_batches(keys.unionByName(
         candidate_ids.select("batch_id", F.concat(F.lit("batch:"), F.col("batch_id").cast("string"))
                              .alias("key"))))
     return counts.join(resolved, "batch_id", "left").select(

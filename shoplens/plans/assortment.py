@@ -1,4 +1,5 @@
-"""Assortment jobs: product classes by revenue, scraped price history, the sales line table."""
+"""Assortment jobs: product classes by revenue, scraped price history and market prices, the
+sales line table."""
 
 from __future__ import annotations
 
@@ -8,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_label
+from shoplens.functions.text import title_key
 from shoplens.operators.ordering import add_position
 from shoplens.plans.reports import lines_once
 from shoplens.session import fresh_work_dir
+from shoplens.sources.csv import is_missing
 from shoplens.sources.tables import read_table
 
 RUN_ROWS = 10_000
@@ -70,23 +73,55 @@ def _beside(rows: DataFrame, value: str, offset: int, name: str) -> DataFrame:
             .withColumn(name, F.coalesce(name, "_edge")).drop("_edge"))
 
 
+def priced_moments(cells: DataFrame, *columns: str) -> DataFrame:
+    """(sku, ``columns``, scraped_at, price) of scraped listings with a real time and a plain price."""
+    valid = F.col("scraped_at").rlike(MOMENT) & F.col("scraped_at").try_cast("timestamp_ntz").isNotNull()
+    price = F.when(F.col("final_price").rlike(PRICE),
+                   F.regexp_replace("final_price", ",", "").try_cast("double"))
+    return cells.where(valid).select("sku", *columns, "scraped_at", price.alias("price")).where("price IS NOT NULL")
+
+
 def price_history(cells: DataFrame) -> DataFrame:
     """Periods of equal price per sku, from the raw text of scraped listings.
 
     Listings without a real time or a plain price are left out; of several prices at one
     moment the lowest counts. ``valid_to`` is null for the current price.
     """
-    valid = F.col("scraped_at").rlike(MOMENT) & F.col("scraped_at").try_cast("timestamp_ntz").isNotNull()
-    price = F.when(F.col("final_price").rlike(PRICE),
-                   F.regexp_replace("final_price", ",", "").try_cast("double"))
-    moments = (cells.where(valid).select("sku", F.col("scraped_at").alias("valid_from"), price.alias("price"))
-               .where("price IS NOT NULL").groupBy("sku", "valid_from").agg(F.min("price").alias("price"))
+    moments = (priced_moments(cells).groupBy("sku", F.col("scraped_at").alias("valid_from"))
+               .agg(F.min("price").alias("price"))
                .withColumn("_month", F.substring("valid_from", 1, 7)))
     changes = _beside(moments, "price", -1, "_last").where("_last IS NULL OR _last != price")
     return _beside(changes, "valid_from", 1, "valid_to").select(
         "sku", "valid_from", "valid_to", "price", (F.col("price") - F.col("_last")).alias("price_change"))
 
 
+def market_prices(products: DataFrame, cells: DataFrame) -> DataFrame:
+    """Products beside the current prices of scraped listings with the same title and brand.
+
+    Current are a sku's listings at its latest time with a price. Titles and brands match
+    whatever their case, white space and Unicode form; missing ones match nothing. Listings
+    are reduced to one row per title and brand before they meet the products.
+    """
+    def known(name: str) -> Column:
+        return F.when(~is_missing(F.col(name)), F.col(name))
+
+    listed = priced_moments(cells, "title", "brand").groupBy("sku", "scraped_at", "title", "brand").agg(
+        F.min("price").alias("low"), F.max("price").alias("high"))
+    latest = listed.groupBy("sku").agg(F.max("scraped_at").alias("scraped_at"))
+    names = [title_key(known("title")).alias("_title"), title_key(known("brand")).alias("_brand")]
+    market = (listed.join(latest, ["sku", "scraped_at"]).select("sku", "low", "high", *names)
+              .where("_title IS NOT NULL AND _brand IS NOT NULL")
+              .groupBy("_title", "_brand", "sku").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+              .groupBy("_title", "_brand").agg(
+                  F.count(F.lit(1)).alias("market_skus"), F.min("low").alias("lowest_price"),
+                  F.max("high").alias("highest_price")))
+    own = products.select("product_id", "product_name", "unit_price",
+                          title_key(known("product_name")).alias("_title"), names[1])
+    return own.join(market, ["_title", "_brand"]).select(
+        "product_id", "product_name", "unit_price", "market_skus", "lowest_price", "highest_price",
+        (F.col("lowest_price") < F.col("unit_price").cast("double")).alias("market_is_cheaper"))
+
+
 def sales_lines(items: DataFrame, orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every order line once, with its order, customer and product details and amounts.
 
@@ -134,3 +169,8 @@ def sales_line_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide sales table for reports, stored by month under the session's work folder."""
     tables = [read_table(spark, tables_dir, t) for t in ("order_items", "shop_orders", "customers", "products")]
     return write_by_month(sales_lines(*tables), fresh_work_dir(spark, "sales-lines") + "/sales_lines")
+
+
+def market_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every product with scraped listings of the same title and brand, and their current prices."""
+    return market_prices(read_table(spark, tables_dir, "products"), read_table(spark, tables_dir, "catalog_listings"))

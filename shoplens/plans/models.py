@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_label
-from shoplens.plans.catalog import typed_catalog
 from shoplens.plans.reports import lines_once
 from shoplens.sources.tables import read_table
 
@@ -84,19 +83,18 @@ def _level(name: str) -> Column:
     return F.when(F.length(text) > 0, text).otherwise(F.lit("(none)"))
 
 
-def listing_features(typed: DataFrame) -> DataFrame:
-    """Distinct listings with price, discount, brand and category features."""
-    final = F.regexp_replace(F.col("final_price"), ",", "").try_cast("double")
-    price = F.col("initial_price")
-    return typed.dropDuplicates().where(price.isNotNull() & (price > 0)).select(
-        "sku",
+def listing_features(listings: DataFrame) -> DataFrame:
+    """Listings with price, discount, brand and category features."""
+    final, price = F.col("final_price").cast("double"), F.col("initial_price").cast("double")
+    return listings.where(price > 0).select(
+        "listing_id",
         F.col("rating"),
         F.log1p(price).alias("_log_price"),
         F.coalesce(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - final / price)),
                    F.lit(0.0)).alias("_discount"),
         _level("brand").alias("_brand"),
         _level("category").alias("_category"),
-        holdout_split(F.col("sku")).alias("split"),
+        holdout_split(F.col("listing_id")).alias("split"),
     )
 
 
@@ -114,7 +112,7 @@ def rating_model(features: DataFrame) -> DataFrame:
         raise ValueError("no rated listings with a price to learn from")
     model = pipeline.fit(train)
     return model.transform(features).select(
-        "sku", "split", "rating", F.col("predicted_rating").cast("double"))
+        "listing_id", "split", "rating", F.col("predicted_rating").cast("double"))
 
 
 # ---------------------------------------------------------------------------
@@ -140,7 +138,7 @@ def order_features(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
                      .alias("avg_discount")))
     per_customer = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
                     .agg(F.count(F.lit(1)).alias("customer_orders")))
-    premium = customers.select("customer_id", "is_premium")
+    premium = customers.select("customer_id", "is_premium", "join_date")
     base = (orders.where(F.col("status").isNotNull())
             .join(per_customer, "customer_id", "left")
             .join(premium, "customer_id", "left")
@@ -153,6 +151,8 @@ def order_features(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
         F.col("total_amount").isNull().cast("double").alias("_no_total"),
         F.coalesce(F.month("order_date"), F.lit(0)).cast("double").alias("_month"),
         F.coalesce(F.dayofweek("order_date"), F.lit(0)).cast("double").alias("_weekday"),
+        F.coalesce(F.month("order_date") >= 11, F.lit(False)).cast("double").alias("_holidays"),
+        F.coalesce(F.datediff("order_date", "join_date") < 365, F.lit(False)).cast("double").alias("_new_customer"),
         F.log1p(F.coalesce(F.col("customer_orders"), F.lit(0)).cast("double"))
         .alias("_customer_orders"),
         F.when(F.col("is_premium"), 1.0).when(~F.col("is_premium"), 0.0).otherwise(0.5)
@@ -166,8 +166,8 @@ def order_features(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
     )
 
 
-CANCEL_FEATURES = ["_log_total", "_no_total", "_month", "_weekday", "_customer_orders",
-                   "_premium", "_lines", "_units", "_products", "_discount"]
+CANCEL_FEATURES = ["_log_total", "_no_total", "_month", "_weekday", "_holidays", "_new_customer",
+                   "_customer_orders", "_premium", "_lines", "_units", "_products", "_discount"]
 
 
 def cancellation_model(features: DataFrame) -> DataFrame:
@@ -202,7 +202,7 @@ def monthly_history(orders: DataFrame) -> DataFrame:
         F.months_between("_start", F.lit(first)).cast("int").alias("_t"))
 
 
-def _trend_and_season(history: list[tuple[int, int, float]]) -> tuple[float, float, list[float]]:
+def trend_and_season(history: list[tuple[int, int, float]]) -> tuple[float, float, list[float]]:
     """Least-squares level, slope and month-of-year terms of (index, month, sales) rows."""
     if not history:
         raise ValueError("no months with sales to learn from")
@@ -231,7 +231,7 @@ def forecast_revenue(orders: DataFrame, horizon: int = 6) -> DataFrame:
     frame = history.withColumn("is_forecast", F.lit(False)).unionByName(future)
     known = history.where(F.col("total_sales").isNotNull()).select(
         "_t", F.month("_start").alias("_month"), "total_sales").orderBy("_t").collect()
-    level, slope, season = _trend_and_season([tuple(r) for r in known])
+    level, slope, season = trend_and_season([tuple(r) for r in known])
     monthly = F.element_at(F.array(*[F.lit(v) for v in season]), F.month("_start"))
     return frame.select(
         month_label("_start").alias("month"), "total_sales",
@@ -250,15 +250,15 @@ def customer_spend_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_rating_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted rating of every distinct listing from price, discount, brand, category."""
-    return rating_model(listing_features(typed_catalog(spark, tables_dir)))
+    """Predicted rating of every listing with a price from price, discount, brand, category."""
+    return rating_model(listing_features(read_table(spark, tables_dir, "rated_listings")))
 
 
 def order_cancellation_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cancellation probability of every order with a status."""
+    """Cancellation probability of every web shop order with a status."""
     features = order_features(read_table(spark, tables_dir, "customers"),
-                              read_table(spark, tables_dir, "shop_orders"),
-                              read_table(spark, tables_dir, "order_items"))
+                              read_table(spark, tables_dir, "web_orders"),
+                              read_table(spark, tables_dir, "web_order_items"))
     return cancellation_model(features)
 
 

@@ -7,7 +7,6 @@ WITH c AS (
 ), cbad AS (
   SELECT count(*) AS offered,
          count(*) FILTER (WHERE customer_id IS NULL OR kn > 1 OR en > 1
-           OR try_cast(customer_id AS INTEGER) IS NULL
            OR first_name IS NULL OR last_name IS NULL OR email IS NULL OR city IS NULL
            OR state IS NULL OR join_date IS NULL
            OR length(first_name) > 50 OR length(last_name) > 50 OR length(email) > 100
@@ -18,7 +17,7 @@ WITH c AS (
 ), pbad AS (
   SELECT count(*) AS offered,
          count(*) FILTER (WHERE product_id IS NULL OR kn > 1
-           OR try_cast(product_id AS INTEGER) IS NULL OR (stock_qty IS NOT NULL AND try_cast(stock_qty AS INTEGER) IS NULL)
+           OR (stock_qty IS NOT NULL AND try_cast(stock_qty AS INTEGER) IS NULL)
            OR length(product_name) > 100 OR length(category) > 50 OR length(brand) > 50) AS bad
   FROM p
 ), stored_customers AS (
@@ -30,8 +29,6 @@ WITH c AS (
 ), obad AS (
   SELECT count(*) AS offered,
          count(*) FILTER (WHERE order_id IS NULL OR kn > 1
-           OR try_cast(order_id AS INTEGER) IS NULL
-           OR (customer_id IS NOT NULL AND try_cast(customer_id AS INTEGER) IS NULL)
            OR length(status) > 20
            OR (customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM stored_customers))) AS bad
   FROM o
@@ -42,9 +39,6 @@ WITH c AS (
 ), ibad AS (
   SELECT count(*) AS offered,
          count(*) FILTER (WHERE item_id IS NULL OR kn > 1
-           OR try_cast(item_id AS INTEGER) IS NULL
-           OR (order_id IS NOT NULL AND try_cast(order_id AS INTEGER) IS NULL)
-           OR (product_id IS NOT NULL AND try_cast(product_id AS INTEGER) IS NULL)
            OR (order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM stored_orders))
            OR (product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM stored_products))) AS bad
   FROM i

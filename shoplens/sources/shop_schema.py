@@ -49,13 +49,13 @@ class TableSpec:
         return [c.name for c in self.columns]
 
 
-# The declared shop tables: ids are INT, names VARCHAR(50), email
+# The declared shop tables: ids are BIGINT, names VARCHAR(50), email
 # VARCHAR(100) unique, prices DECIMAL(10,2), totals DECIMAL(12,2), discount
 # percent DECIMAL(5,2), is_premium BOOLEAN DEFAULT FALSE.
 CUSTOMERS = TableSpec(
     "customers",
     (
-        ColumnSpec("customer_id", "int", required=True),
+        ColumnSpec("customer_id", "bigint", required=True),
         ColumnSpec("first_name", "string", 50, required=True),
         ColumnSpec("last_name", "string", 50, required=True),
         ColumnSpec("email", "string", 100, required=True),
@@ -70,7 +70,7 @@ CUSTOMERS = TableSpec(
 PRODUCTS = TableSpec(
     "products",
     (
-        ColumnSpec("product_id", "int", required=True),
+        ColumnSpec("product_id", "bigint", required=True),
         ColumnSpec("product_name", "string", 100),
         ColumnSpec("category", "string", 50),
         ColumnSpec("brand", "string", 50),
@@ -82,8 +82,8 @@ PRODUCTS = TableSpec(
 ORDERS = TableSpec(
     "orders",
     (
-        ColumnSpec("order_id", "int", required=True),
-        ColumnSpec("customer_id", "int"),
+        ColumnSpec("order_id", "bigint", required=True),
+        ColumnSpec("customer_id", "bigint"),
         ColumnSpec("order_date", "date"),
         ColumnSpec("status", "string", 20),
         ColumnSpec("total_amount", "decimal(12,2)"),
@@ -94,9 +94,9 @@ ORDERS = TableSpec(
 ORDER_ITEMS = TableSpec(
     "order_items",
     (
-        ColumnSpec("item_id", "int", required=True),
-        ColumnSpec("order_id", "int"),
-        ColumnSpec("product_id", "int"),
+        ColumnSpec("item_id", "bigint", required=True),
+        ColumnSpec("order_id", "bigint"),
+        ColumnSpec("product_id", "bigint"),
         ColumnSpec("quantity", "int"),
         ColumnSpec("unit_price", "decimal(10,2)"),
         ColumnSpec("discount_pct", "decimal(5,2)"),

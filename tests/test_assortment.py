@@ -1,4 +1,4 @@
-"""Product classes, price history and the sales line table."""
+"""Product classes, price history, market prices and the sales line table."""
 
 from decimal import Decimal
 
@@ -10,7 +10,8 @@ from shoplens.plans.oracle_sql import load_sql
 from helpers import assert_same_rows, duck_connection
 
 
-@pytest.mark.parametrize("name", ["product_abc_classes", "catalog_price_history", "sales_line_mart"])
+@pytest.mark.parametrize("name", ["product_abc_classes", "catalog_price_history", "sales_line_mart",
+                                  "market_price_comparison"])
 def test_job_matches_sql(spark, sf_small, name):
     df = getattr(assortment, name)(spark, sf_small)
     expected = duck_connection(sf_small).execute(load_sql(name)).fetchall()
@@ -54,3 +55,20 @@ def test_month_folders_are_replaced(spark, tmp_path):
     second = spark.createDataFrame([(3, "2025-02")], "item_id long, month string")
     assert [tuple(r) for r in assortment.write_by_month(second, path).collect()] == [(3, "2025-02")]
     assert (tmp_path / "lines" / "month=2025-02").is_dir()
+
+
+def test_market_uses_each_sku_at_its_latest_time(spark):
+    products = spark.createDataFrame(
+        [(1, "Red  Lamp", "Acme", Decimal("9.00")), (2, "RED LAMP", "acme ", None), (3, "NA", "Acme", Decimal(1)),
+         (4, "Red Lamp", None, Decimal(1)), (5, "Blue Lamp", "Acme", Decimal(1))],
+        "product_id long, product_name string, brand string, unit_price decimal(10,2)")
+    old, new = "2025-01-01 10:00:00", "2025-02-01 10:00:00"
+    cells = spark.createDataFrame(
+        [("a", old, "1", "red lamp", "ACME"), ("a", new, "8.5", "red lamp", "ACME"), ("a", new, "8.5", "red lamp", "ACME"),
+         ("a", new, "12", "Red\nLamp", "Acme"), ("a", "2025-03-01 10:00:00", "no price", "red lamp", "Acme"),
+         ("b", old, "1,000", "red lamp", "acme"), ("c", old, "2", "blue lamp", "Acme"), ("c", new, "3", "green lamp", "Acme"),
+         ("d", new, "3", "NA", "Acme"), ("e", new, "3", None, None)],
+        "sku string, scraped_at string, final_price string, title string, brand string")
+    rows = assortment.market_prices(products, cells).orderBy("product_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "Red  Lamp", Decimal("9.00"), 2, 8.5, 1000.0, True),
+                                        (2, "RED LAMP", None, 2, 8.5, 1000.0, None)]

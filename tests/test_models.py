@@ -5,6 +5,7 @@ import math
 import random
 
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from shoplens.plans import models
@@ -37,7 +38,7 @@ def test_rating_model_learns_price_signal(spark):
         price = math.exp(rng.uniform(1, 7))
         rating = 1 + 0.5 * math.log1p(price) + rng.gauss(0, 0.1)
         rows.append((f"SKU-{i}", "t", "b", "c", price, f"{price * 0.9:,.2f}", rating))
-    typed = spark.createDataFrame(rows, "sku string, title string, brand string, category string, "
+    typed = spark.createDataFrame(rows, "listing_id string, title string, brand string, category string, "
                                         "initial_price double, final_price string, rating double")
     out = models.rating_model(models.listing_features(typed))
     test = out.where(F.col("split") == "test")
@@ -62,6 +63,7 @@ def test_cancellation_model_ranks_planted_signal(spark):
     i = spark.createDataFrame(items, "item_id long, order_id long, product_id long, "
                                      "quantity int, discount_pct int")
     c = spark.createDataFrame([(k, True) for k in range(50)], "customer_id long, is_premium boolean")
+    c = c.withColumn("join_date", F.lit(dt.date(2020, 1, 1)))
     out = models.cancellation_model(models.order_features(c, o, i))
     test = out.where(F.col("split") == "test")
     hi = test.where(F.col("cancelled")).agg(F.avg("cancel_probability")).first()[0]
@@ -92,6 +94,18 @@ def test_runs_over_stored_tables(spark, sf_small, name):
     assert df.count() > 0
 
 
+def test_models_predict_the_stored_tables(spark, data_root):
+    tables = f"{data_root}/sf0.1"
+    rated = models.catalog_rating_model(spark, tables).where("split = 'test' AND rating IS NOT NULL")
+    error, spread = rated.select(F.sqrt(F.avg((F.col("rating") - F.col("predicted_rating")) ** 2)),
+                                 F.stddev("rating")).first()
+    assert error < 0.8 * spread
+    orders = models.order_cancellation_model(spark, tables).where("split = 'test'").withColumn(
+        "label", F.col("cancelled").cast("double"))
+    ranking = BinaryClassificationEvaluator(rawPredictionCol="cancel_probability", labelCol="label")
+    assert ranking.evaluate(orders) > 0.75
+
+
 def test_short_history_uses_trend_only(spark):
     # Made-up orders: eight months on a straight line.
     rows = [(t, 1, dt.date(2024, t + 1, 10), "Delivered", 100 + 5 * t) for t in range(8)]
@@ -104,7 +118,7 @@ def test_short_history_uses_trend_only(spark):
 
 def test_rating_model_needs_rated_listings(spark):
     typed = spark.createDataFrame([("S1", "t", "b", "c", 10.0, "9", None)],
-                                  "sku string, title string, brand string, category string, "
+                                  "listing_id string, title string, brand string, category string, "
                                   "initial_price double, final_price string, rating double")
     with pytest.raises(ValueError):
         models.rating_model(models.listing_features(typed))
