@@ -10,6 +10,10 @@ is then contracted with the alternating large-star / small-star operations
 settle in O(log n) rounds regardless of the graph's diameter. Each round's
 edges are checkpointed, which bounds the lineage and lets lost executors
 recompute from the last round.
+
+The smallest neighbours are checkpointed before they are joined back to the links:
+Spark splits a hot node's links over many tasks only if neither side of the join is
+still being aggregated.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"),
                                                            F.col("u").alias("v")))
-    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    smallest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
     return (both.join(smallest, "u").where(F.col("v") > F.col("u"))
             .select(F.col("v").alias("u"), F.col("m").alias("v"))
             .where(F.col("u") != F.col("v")).distinct())
@@ -32,7 +36,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link a node and all its smaller neighbours to the smallest of them."""
-    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m")).checkpoint()
     to_neighbours = edges.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     to_self = smallest.select("u", F.col("m").alias("v"))
     return (to_neighbours.unionByName(to_self)
@@ -53,7 +57,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     pairs = edges.select("node", "key").distinct().checkpoint(eager=True)
-    key_min = pairs.groupBy("key").agg(F.min("node").alias("_root"))
+    key_min = pairs.groupBy("key").agg(F.min("node").alias("_root")).checkpoint()
     links = (pairs.join(key_min, "key").where(F.col("node") != F.col("_root"))
              .select(F.col("node").alias("u"), F.col("_root").alias("v")).distinct()
              .checkpoint(eager=True))

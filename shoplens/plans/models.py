@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.columns import month_label
 from shoplens.plans.reports import lines_once
+from shoplens.session import ensure_checkpoint_dir
 from shoplens.sources.tables import read_table
 
 SEED = 7
@@ -122,9 +123,9 @@ def rating_model(features: DataFrame) -> DataFrame:
 def order_features(customers: DataFrame, orders: DataFrame, items: DataFrame) -> DataFrame:
     """Per order: customer, date, total and line features, and the cancelled label.
 
-    Customer history is a per-customer aggregate joined back (no per-customer
-    window, so a bulk buyer's orders are not sorted in one task); lines are
-    aggregated per order after removing copies.
+    Customer history is a per-customer aggregate, checkpointed before it is joined
+    back so that Spark can split a bulk buyer's orders; lines are aggregated per
+    order after removing copies.
     """
     status = F.lower(F.trim(F.col("status")))
     per_line = (lines_once(items.select("item_id", "order_id", "product_id", "quantity",
@@ -136,12 +137,13 @@ def order_features(customers: DataFrame, orders: DataFrame, items: DataFrame) ->
                      F.countDistinct("product_id").alias("products"),
                      F.coalesce(F.avg("discount_pct"), F.lit(0)).cast("double")
                      .alias("avg_discount")))
-    per_customer = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
-                    .agg(F.count(F.lit(1)).alias("customer_orders")))
-    premium = customers.select("customer_id", "is_premium", "join_date")
+    ensure_checkpoint_dir(orders.sparkSession)
+    buyers = (orders.where(F.col("customer_id").isNotNull()).groupBy("customer_id")
+              .agg(F.count(F.lit(1)).alias("customer_orders"))
+              .join(customers.select("customer_id", "is_premium", "join_date"), "customer_id", "left")
+              .checkpoint())
     base = (orders.where(F.col("status").isNotNull())
-            .join(per_customer, "customer_id", "left")
-            .join(premium, "customer_id", "left")
+            .join(buyers, "customer_id", "left")
             .join(per_line, "order_id", "left"))
     return base.select(
         "order_id",
