@@ -229,8 +229,12 @@ def checked_append(spark: SparkSession, batch: DataFrame, spec: TableSpec,
     which saves a full copy of a large batch. It is checked in one job;
     if it is clean it is conformed and appended. A rerun finds every key
     already stored and appends nothing. Returns rows offered, bad rows and
-    whether the batch was accepted.
+    whether the batch was accepted. A column that the table doesn't have is
+    an error, as a misspelt name would otherwise be replaced by its default.
     """
+    unknown = sorted(set(batch.columns) - set(spec.column_names))
+    if unknown:
+        raise ValueError(f"{spec.name} has no columns {', '.join(unknown)}")
     if materialize:
         ensure_checkpoint_dir(spark)
         batch = batch.checkpoint(eager=True)

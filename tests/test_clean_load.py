@@ -32,3 +32,11 @@ def test_every_row_is_stored_or_quarantined_once(spark, sf_tiny, tmp_path):
             assert stored.count() + counts.get(spec.name, 0) == sources[spec.name].count()
     kept = spark.read.parquet(f"{quarantine}/orders")
     assert set(sources["orders"].columns) < set(kept.columns)
+
+
+def test_checked_append_refuses_unknown_columns(spark, tmp_path):
+    S.create_shop_database(spark, str(tmp_path))
+    misspelt = spark.createDataFrame([(1, "Lamp", 3)], "product_id long, product_name string, stock_qt int")
+    with pytest.raises(ValueError, match="stock_qt"):
+        S.checked_append(spark, misspelt, S.PRODUCTS, str(tmp_path))
+    assert S.read_stored(spark, str(tmp_path), S.PRODUCTS).count() == 0
