@@ -116,6 +116,17 @@ def test_classifiers_on_held_out_rows(spark):
     assert {r.toxicity.score for r in score_toxicity(table, none).collect()} == {0.0}
 
 
+def test_toxic_words_of_a_small_language(spark):
+    rng = random.Random(3)  # words made up; one toxic text in 40 is in the small language
+    rare = set(range(0, 2400, 160))
+    texts = [words(rng, 30, "klmnopqr") + " schlimmwort" if i in rare
+             else words(rng, 30) + (" nastyword" if i % 4 == 0 else "") for i in range(2400)]
+    marks = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(2400)], LABELS)
+    fresh = docs(spark, texts + [words(rng, 30, "klmnopqr") + " schlimmwort"])
+    scores = {r.doc_id: r.toxicity.score for r in score_toxicity(fresh, marks).collect()}
+    assert all(scores[i] >= 0.5 for i in [*rare, 2400])
+
+
 def test_pages(spark):
     page = "<nav>Menu</nav><div>Slogan of the site</div><div>{}</div>"  # made up
     rows = [(1, "http://a.org/x/1", page.format("A first story of some length")),
