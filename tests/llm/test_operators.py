@@ -1,6 +1,7 @@
 """Text operators over small tables made up for the tests, odd rows included."""
 
 import random
+from importlib.resources import files
 
 import pytest
 
@@ -97,6 +98,19 @@ def test_licences(spark):
     assert {r.doc_id: r.license for r in rows.collect()} == {0: "MIT", 1: "ISC", 2: None, 3: None, 4: None}
 
 
+def test_licence_files_as_projects_have_them(spark):
+    folder = files("shoplens.llm") / "license_texts"
+    text = {f.name.removesuffix(".txt"): f.read_text() for f in folder.iterdir()}
+    apache = text["Apache-2.0"]
+    cases = {"MIT": "MIT License\n\nCopyright (c) 2020 Jo\n\n" + text["MIT"], "Apache-2.0": apache,
+             "GPL-3.0": text["GPL-3.0"], "LGPL-2.1": text["LGPL-2.1"].split("\n\n", 1)[1],
+             "BSD-3-Clause": "BSD 3-Clause License\n\nCopyright (c) 2020, Jo\nAll rights reserved.\n\n" + text["BSD-3-Clause"],
+             "MPL-2.0": text["MPL-2.0"], "CC0-1.0": text["CC0-1.0"]}
+    table = docs(spark, [*cases.values(), apache[:apache.index("   APPENDIX")]])
+    found = {r.doc_id: r.license for r in scan_licenses(table, known_licenses(spark)).collect()}
+    assert [found[i] for i in range(len(found))] == [*cases, "Apache-2.0"]
+
+
 def test_classifiers_on_held_out_rows(spark):
     rng = random.Random(9)
     texts, labels = [], []
