@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.llm import license_scan
 from shoplens.llm.decontaminate import hit_words, with_benchmark_hits
 from shoplens.llm.labelled import held_out
+from shoplens.llm.line_dedup import drop_shared_lines
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.page_text import extract_pages
 from shoplens.llm.pii import BASE_KINDS, personal_spans
@@ -97,3 +98,9 @@ def document_benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFram
         "doc_id", F.col("_found.n_words").alias("n_words"), hits.alias("n_hit"),
         F.size("_found.items").cast("long").alias("n_items"),
         _sha256(F.array_join("_found.items", ",")).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def document_shared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of every document, how many of them go because others share them, and what stays."""
+    return drop_shared_lines(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
