@@ -16,7 +16,7 @@ from shoplens.plans.loads import SOURCE_OF
 from shoplens.plans.reports import lines_once
 from shoplens.session import ensure_checkpoint_dir, fresh_work_dir
 from shoplens.sources import shop_schema as S
-from shoplens.sources.storage import has_data
+from shoplens.sources.storage import has_data, read_appended
 from shoplens.sources.tables import read_table
 
 REFERENCE_REASONS = {"customer_id": "unknown_customer", "order_id": "unknown_order",
@@ -58,7 +58,7 @@ def _append_new(rows: DataFrame, path: str, key: str) -> None:
     """Append the rows whose key the table at ``path`` doesn't hold yet."""
     spark = rows.sparkSession
     if has_data(spark, path):
-        held = spark.read.parquet(path).select(F.col(key).alias("_held"))
+        held = read_appended(spark, path, rows.schema).select(F.col(key).alias("_held"))
         rows = rows.join(held, F.col(key).eqNullSafe(F.col("_held")), "left_anti")
     rows.write.mode("append").parquet(path)
 
@@ -76,7 +76,7 @@ def load_clean_rows(spark: SparkSession, sources: dict[str, DataFrame], root: st
     rejected = []
     for spec in S.SHOP_SCHEMA:
         key, path = spec.primary_key, f"{quarantine}/{spec.name}"
-        judged = judged_rows(spark, sources[spec.name], spec, root)
+        judged = judged_rows(spark, sources[spec.name], spec, root).checkpoint()
         _append_new(judged.where(F.col("reason").isNotNull()), path, key)
         _append_new(S.conform(judged.where(F.col("reason").isNull()), spec), S.table_location(root, spec), key)
         rejected.append(spark.read.schema(judged.schema).parquet(path).select(

@@ -194,15 +194,19 @@ SOURCE_OF = {"customers": "customers", "products": "products", "orders": "shop_o
 
 
 def load_shop_tables(spark: SparkSession, sources: dict[str, DataFrame], root: str,
-                     snapshots: bool = False) -> DataFrame:
+                     snapshots: bool = False, database: str | None = None,
+                     load_id: str | None = None) -> DataFrame:
     """Offer each source table as one batch, parents first; one result row per table.
 
+    ``database`` names the tables in the session catalog. A load that stopped can be run
+    again with its ``load_id``: it goes on with the first table that isn't stored yet.
+
     ``snapshots=True`` says the sources cannot change during the load (stored
     Parquet tables), so they are checked and appended without first being
     copied to the checkpoint folder.
     """
-    S.create_shop_database(spark, root)
-    results = [S.checked_append(spark, sources[spec.name], spec, root, materialize=not snapshots)
+    S.create_shop_database(spark, root, database)
+    results = [S.checked_append(spark, sources[spec.name], spec, root, not snapshots, load_id)
                for spec in S.SHOP_SCHEMA]
     return spark.createDataFrame(
         [(r["table_name"], r["rows_offered"], r["bad_rows"], r["accepted"]) for r in results],
@@ -210,7 +214,11 @@ def load_shop_tables(spark: SparkSession, sources: dict[str, DataFrame], root: s
 
 
 def shop_checked_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load the stored shop tables into a new shop database with checks."""
-    root = fresh_work_dir(spark, "shop-database")
+    """Load the stored shop tables into a new shop database with checks.
+
+    The database has the name of its new folder, such as ``shop_0f3a9c61d2e4``.
+    """
+    root = fresh_work_dir(spark, "shop")
+    database = root.rsplit("/", 1)[1].replace("-", "_")
     sources = {name: read_table(spark, tables_dir, src) for name, src in SOURCE_OF.items()}
-    return load_shop_tables(spark, sources, root, snapshots=True)
+    return load_shop_tables(spark, sources, root, snapshots=True, database=database)

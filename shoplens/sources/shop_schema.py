@@ -1,10 +1,11 @@
 """The shop database: declared tables, their constraints, and checked appends.
 
-Spark's Parquet tables store types but enforce neither keys nor references,
-so every append goes through :func:`checked_append`: the batch is conformed
-to the declared types, every row is checked against the batch itself and the
-rows already stored, and the batch is appended whole only when no row breaks
-a constraint. Check and append assume a single writer per table.
+Registered in the session catalog, the tables have Spark's own text lengths and
+defaults, which also hold for a plain ``INSERT``. Spark enforces neither required
+values nor keys nor references, so batches go through :func:`checked_append`: the
+batch is conformed to the declared types, every row is checked against the batch
+itself and the rows already stored, and the batch is appended whole, in one step, only
+when no row breaks a constraint. Check and append assume a single writer per table.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.session import ensure_checkpoint_dir
-from shoplens.sources.storage import path_exists
+from shoplens.sources.storage import append_whole, load_folder, path_exists, read_appended
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,14 @@ class ColumnSpec:
     type: str                     # Spark SQL type name, e.g. "int", "decimal(10,2)"
     max_length: int | None = None  # VARCHAR(n): at most n characters
     required: bool = False
-    default: object | None = None
+    default: str = "NULL"         # SQL expression
+
+    @property
+    def declaration(self) -> str:
+        """The column as ``CREATE TABLE`` states it."""
+        kind = self.type if self.max_length is None else f"VARCHAR({self.max_length})"
+        return f"`{self.name}` {kind}" + (" NOT NULL" if self.required else "") + (
+            "" if self.default == "NULL" else f" DEFAULT {self.default}")
 
 
 @dataclass(frozen=True)
@@ -62,7 +70,7 @@ CUSTOMERS = TableSpec(
         ColumnSpec("city", "string", 50, required=True),
         ColumnSpec("state", "string", 50, required=True),
         ColumnSpec("join_date", "date", required=True),
-        ColumnSpec("is_premium", "boolean", default=False),
+        ColumnSpec("is_premium", "boolean", default="false"),
     ),
     primary_key="customer_id",
     unique=("email",),
@@ -117,8 +125,9 @@ def create_shop_database(spark: SparkSession, root: str, database: str | None =
     """Create the four empty, typed shop tables under ``root`` (skipping existing ones).
 
     With ``database``, the database is also created in the session catalog
-    and each table is registered there as a Parquet table over its folder,
-    so it can be queried by name (``SELECT * FROM shop.orders``); with
+    and each table is declared there over its folder, so it can be queried and
+    inserted into by name (``SELECT * FROM shop.orders``). Spark then refuses texts
+    that are too long and fills omitted columns with their defaults. With
     ``make_current`` it also becomes the session's current database.
     """
     locations = {}
@@ -131,11 +140,11 @@ def create_shop_database(spark: SparkSession, root: str, database: str | None =
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for spec in SHOP_SCHEMA:
             name = f"`{database}`.`{spec.name}`"
-            if not spark.catalog.tableExists(f"{database}.{spec.name}"):
-                spark.catalog.createTable(f"{database}.{spec.name}", path=locations[spec.name],
-                                          source="parquet", schema=spec.schema)
-            else:
-                spark.sql(f"REFRESH TABLE {name}")
+            columns = ", ".join(c.declaration for c in spec.columns)
+            location = locations[spec.name].replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet "
+                      f"OPTIONS (recursiveFileLookup 'true') LOCATION '{location}'")
+            spark.sql(f"REFRESH TABLE {name}")
         if make_current:
             spark.catalog.setCurrentDatabase(database)
     return locations
@@ -143,7 +152,7 @@ def create_shop_database(spark: SparkSession, root: str, database: str | None =
 
 def read_stored(spark: SparkSession, root: str, spec: TableSpec) -> DataFrame:
     """The rows stored in a declared table, with its declared schema."""
-    return spark.read.schema(spec.schema).parquet(table_location(root, spec))
+    return read_appended(spark, table_location(root, spec), spec.schema)
 
 
 def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
@@ -158,7 +167,7 @@ def conform(batch: DataFrame, spec: TableSpec) -> DataFrame:
         if c.name in present:
             cols.append(F.col(c.name).try_cast(c.type).alias(c.name))
         else:
-            cols.append(F.lit(c.default).cast(c.type).alias(c.name))
+            cols.append(F.expr(c.default).cast(c.type).alias(c.name))
     return batch.select(*cols)
 
 
@@ -183,7 +192,7 @@ def row_faults(spark: SparkSession, batch: DataFrame, spec: TableSpec, root: str
     checks = []
     for c in spec.columns:
         if c.name not in present:
-            if c.required and c.default is None:
+            if c.required and c.default == "NULL":
                 checks.append(F.lit(True))
             continue
         checks.append(~_fits(c, F.col(c.name)))
@@ -219,19 +228,26 @@ def row_faults(spark: SparkSession, batch: DataFrame, spec: TableSpec, root: str
     return flagged.withColumn("_bad", bad)
 
 
-def checked_append(spark: SparkSession, batch: DataFrame, spec: TableSpec,
-                   root: str, materialize: bool = True) -> dict[str, object]:
+def checked_append(spark: SparkSession, batch: DataFrame, spec: TableSpec, root: str,
+                   materialize: bool = True, load_id: str | None = None) -> dict[str, object]:
     """Append ``batch`` to the declared table only if no row breaks a constraint.
 
     The batch is first checkpointed, so the rows checked are exactly the rows
     appended even if its source changes meanwhile; ``materialize=False``
     skips that for sources that cannot change, such as a Parquet snapshot,
     which saves a full copy of a large batch. It is checked in one job;
-    if it is clean it is conformed and appended. A rerun finds every key
-    already stored and appends nothing. Returns rows offered, bad rows and
+    if it is clean it is conformed and appended. Readers see all of its rows
+    or none, so an append stopped half way is simply run again. A rerun of a
+    finished one finds every key already stored and appends nothing; with a
+    ``load_id`` (letters, digits and hyphens) that names the batch, it is
+    recognised and reported as accepted. Returns rows offered, bad rows and
     whether the batch was accepted. A column that the table doesn't have is
     an error, as a misspelt name would otherwise be replaced by its default.
     """
+    location = table_location(root, spec)
+    if load_id and path_exists(spark, load_folder(location, load_id)):
+        rows = spark.read.schema(spec.schema).parquet(load_folder(location, load_id)).count()
+        return {"table_name": spec.name, "rows_offered": rows, "bad_rows": 0, "accepted": True}
     unknown = sorted(set(batch.columns) - set(spec.column_names))
     if unknown:
         raise ValueError(f"{spec.name} has no columns {', '.join(unknown)}")
@@ -243,6 +259,7 @@ def checked_append(spark: SparkSession, batch: DataFrame, spec: TableSpec,
                         F.count_if(F.col("_bad")).alias("bad")).collect()[0]
     accepted = stats["bad"] == 0
     if accepted and stats["offered"] > 0:
-        conform(batch, spec).write.mode("append").parquet(table_location(root, spec))
+        append_whole(conform(batch, spec), location, load_id)
+        spark.catalog.refreshByPath(location)
     return {"table_name": spec.name, "rows_offered": int(stats["offered"]),
             "bad_rows": int(stats["bad"]), "accepted": bool(accepted)}

@@ -184,3 +184,64 @@ def test_decision_reasons_agree_with_load(spark, sf_small):
     for n, accepted, reason in reasons.values():
         assert (reason is None) == accepted
         assert accepted or reason in B.OWN_FAULTS + (B.CLASH_WITH_ACCEPTED,)
+
+
+CUSTOMER = "customer_id bigint, first_name string, last_name string, email string, city string, state string, join_date date"
+
+
+def made_up_customers(spark, n):
+    return spark.createDataFrame([(i, "Ada", "Lane", f"{i}@x.io", "Oslo", "North", dt.date(2024, 1, 2))
+                                  for i in range(n)], CUSTOMER)
+
+
+@pytest.mark.parametrize("stop", ["write", "rename"])
+def test_stopped_append_shows_nothing_and_can_be_repeated(spark, monkeypatch, stop):
+    root = tempfile.mkdtemp(prefix="shop-db-")
+    S.create_shop_database(spark, root)
+    batch = made_up_customers(spark, 40).repartition(4)
+
+    def stopped(rows, path, load_id=None):
+        # A stop while the rows are written leaves some files, one before the rename all of them.
+        written = rows.limit(10) if stop == "write" else rows
+        written.write.parquet(f"{path}/_loading-stopped")
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(S, "append_whole", stopped)
+        with pytest.raises(InterruptedError):
+            S.checked_append(spark, batch, S.CUSTOMERS, root, load_id="day-1")
+    assert S.read_stored(spark, root, S.CUSTOMERS).count() == 0
+    for _ in range(2):  # the second time, the load is recognised
+        result = S.checked_append(spark, batch, S.CUSTOMERS, root, load_id="day-1")
+        assert result == {"table_name": "customers", "rows_offered": 40, "bad_rows": 0, "accepted": True}
+        assert S.read_stored(spark, root, S.CUSTOMERS).count() == 40
+
+
+def test_stopped_shop_load_goes_on_with_the_next_table(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="shop-db-")
+    sources = {"customers": made_up_customers(spark, 5), "products": spark.createDataFrame([], S.PRODUCTS.schema),
+               "orders": spark.createDataFrame([(1, 3, None, "Shipped", None)], S.ORDERS.schema),
+               "order_items": spark.createDataFrame([(1, 1, None, 2, None, None)], S.ORDER_ITEMS.schema)}
+    check = S.checked_append
+    with monkeypatch.context() as patch:
+        patch.setattr(S, "checked_append", lambda spark, batch, spec, *rest: check(spark, batch, spec, *rest)
+                      if spec is S.CUSTOMERS else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            loads.load_shop_tables(spark, sources, root, load_id="first")
+    result = loads.load_shop_tables(spark, sources, root, load_id="first").collect()
+    assert [tuple(r) for r in result] == [("customers", 5, 0, True), ("products", 0, 0, True),
+                                          ("orders", 1, 0, True), ("order_items", 1, 0, True)]
+
+
+def test_declared_lengths_and_default_hold_for_sql_inserts(spark):
+    root = tempfile.mkdtemp(prefix="shop-db-")
+    S.create_shop_database(spark, root, database="shop_declared")
+    insert = ("INSERT INTO shop_declared.customers (customer_id, first_name, last_name, email, city, state, join_date) "
+              "VALUES (1, '{}', 'Lane', 'a@x.io', 'Oslo', 'North', DATE'2024-01-02')")
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        spark.sql(insert.format("A" * 51))
+    spark.sql(insert.format("A" * 50))
+    assert S.checked_append(spark, made_up_customers(spark, 1), S.CUSTOMERS, root)["accepted"]
+    stored = spark.table("shop_declared.customers").orderBy("customer_id").collect()
+    assert [(r.customer_id, r.is_premium) for r in stored] == [(0, False), (1, False)]
+    assert S.read_stored(spark, root, S.CUSTOMERS).count() == 2

@@ -1,5 +1,6 @@
 """Streaming jobs stopped half way and resumed give the batch results, nothing twice."""
 
+import datetime as dt
 import os
 import tempfile
 import time
@@ -97,6 +98,24 @@ def test_batch_load_stream_resumes_and_ignores_second_deliveries(spark, sf_small
     assert set(stored.columns) == set(B.CUSTOMER_COLUMNS)
 
 
+def test_batch_in_several_files_is_judged_whole(spark, sf_tiny, work):
+    # Made-up customers; the last row of batch 1 has no email, so the whole batch must go.
+    schema = spark.read.parquet(f"{sf_tiny}/customer_batches.parquet").schema
+    when, given = dt.datetime(2025, 1, 1), [*B.CUSTOMER_COLUMNS]
+
+    def row(batch, no, email):
+        return (batch, no, when, given, str(10 * batch + no), "Ada", "Lane", email, "Oslo", "North", "2024-01-02", "1")
+
+    names = ["batch_id", "row_no", "submitted_at", "given_columns", *B.CUSTOMER_COLUMNS]
+    rows = [row(1, 1, "a@x.io"), row(1, 2, "b@x.io"), row(1, 3, None), row(2, 1, "c@x.io"), row(2, 2, "d@x.io")]
+    table = spark.createDataFrame([[dict(zip(names, r))[c] for c in schema.names] for r in rows], schema)
+    _land(table, f"{work}/in", [F.expr(f"batch_id = {b} and row_no = {n}") for b, n, *_ in rows], 0)
+    got = run_batch_load(spark, f"{work}/in", schema, f"{work}/customers", f"{work}/log", f"{work}/ckpt",
+                         files_per_trigger=1)
+    assert {tuple(r) for r in got.collect()} == {(1, 3, False), (2, 2, True)}
+    assert spark.read.parquet(f"{work}/customers").count() == 2
+
+
 def test_started_query_keeps_totals_current(spark, sf_small, work):
     from shoplens.streaming.monthly_sales import start_monthly_sales
 
