@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplens.session import ensure_checkpoint_dir
+from shoplens.sources.csv_records import csv_records
 
 # Cell texts that mean "missing" when they are the whole cell: the empty
 # string and the default missing-value markers of common CSV readers.
@@ -130,13 +131,37 @@ def type_cells(cells: DataFrame) -> DataFrame:
     return apply_types(cells, infer_types(cells))
 
 
-def read_csv_cells(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def _outgrows_a_split(spark: SparkSession, path: str) -> bool:
+    """True when a file at ``path`` is larger than what one task reads."""
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    return (largest or 0) > spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
+def read_csv_cells(spark: SparkSession, path: str, multi_line: bool = True,
+                   misfits: str | None = None) -> DataFrame:
     """Every record of the CSV file(s) at ``path`` as raw string cells.
 
-    Records may span lines, so a file is read by one task. If no cell holds a line break,
-    ``multi_line=False`` lets many tasks share a large file.
+    Records may span lines, and cells with quotes must be quoted as RFC 4180 says. Where a
+    file is larger than ``spark.sql.files.maxPartitionBytes``, many tasks share it, at the
+    price of a shuffle. ``multi_line=False`` is for files in which no cell holds a line
+    break: they are shared without one.
+
+    Of a record with more or fewer cells than there are headings, the surplus is lost or
+    the rest is null. With ``misfits``, a column of that name holds the text of each such
+    record, and null for the others.
     """
-    return spark.read.options(**_READ_OPTIONS, multiLine=multi_line, inferSchema=False).csv(path)
+    reader = spark.read.options(**_READ_OPTIONS, multiLine=True)
+    names = reader.csv(path).columns  # reads the first record only
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    options = {}
+    if misfits:
+        schema, options = schema.add(misfits, T.StringType()), {"columnNameOfCorruptRecord": misfits}
+    if not multi_line or not _outgrows_a_split(spark, path):
+        return spark.read.schema(schema).options(**_READ_OPTIONS, **options, multiLine=multi_line).csv(path)
+    columns = ", ".join(f"`{name.replace('`', '``')}` string" for name in schema.names)
+    options = _READ_OPTIONS | options | {"header": "false", "multiLine": "true"}
+    return csv_records(spark, path).where(~F.col("header")).select(
+        F.from_csv("record", columns, options).alias("cells")).select("cells.*")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
