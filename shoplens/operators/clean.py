@@ -7,6 +7,10 @@ with ``coalesce`` against literals, so no join or cross product is planned.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from fractions import Fraction
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +25,41 @@ def _nan_to_null(c: Column, dtype: T.DataType) -> Column:
     return c
 
 
+def _cells(df: DataFrame, values: list[Column]) -> DataFrame:
+    """(k, v): every non-null value of column number k."""
+    cells = F.array(*[F.struct(F.lit(i).alias("k"), v.alias("v")) for i, v in enumerate(values)])
+    return df.select(F.explode(cells).alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull())
+
+
+def column_means(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
+    """Mean of each numeric column's values, to the last bit the same in any row order.
+
+    A double is a whole number times a power of two. The whole numbers are summed exactly
+    per column and power, and the few sums are added as fractions, so only the result is
+    rounded. NaN counts as missing; a column without values has no mean.
+    """
+    if not columns:
+        return {}
+    types = {f.name: f.dataType for f in df.schema.fields}
+    cells = _cells(df, [_nan_to_null(qcol(c), types[c]).cast("double") for c in columns])
+    size = F.abs("v")
+    countable = (size > 0) & (size < F.lit(float("inf")))
+    power = F.when(countable, 53 - F.floor(F.log2(size))).otherwise(0).cast("int")
+    half = F.shiftright("power", 1)  # the whole power may be too large for one double
+    whole = F.col("v") * F.pow(F.lit(2.0), half) * F.pow(F.lit(2.0), F.col("power") - half)
+    sums = cells.withColumn("power", power).groupBy("k", "power").agg(
+        F.sum(F.when(countable, whole).cast("decimal(20,0)")).alias("whole"),
+        F.sum(F.when(size == F.lit(float("inf")), F.col("v"))).alias("infinite"), F.count("*").alias("n"))
+    total: dict[int, Fraction] = defaultdict(Fraction)
+    count: dict[int, int] = defaultdict(int)
+    infinite: dict[int, float] = defaultdict(float)
+    for row in sums.collect():  # at most one row per column and power of two
+        total[row["k"]] += int(row["whole"] or 0) / Fraction(2) ** row["power"]
+        infinite[row["k"]] += row["infinite"] or 0.0
+        count[row["k"]] += row["n"]
+    return {c: (infinite[i] or float(total[i] / count[i])) if count[i] else None for i, c in enumerate(columns)}
+
+
 def impute_mean(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Fill nulls in each numeric column with that column's mean.
 
@@ -29,37 +68,53 @@ def impute_mean(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     fractional mean. A column without any value stays null. NaN counts as a
     gap.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    cols = [c for c in (columns or numeric_columns(df))]
-    if not cols:
-        return df
-    clean = {c: _nan_to_null(qcol(c), types[c]).cast("double") for c in cols}
-    means = df.agg(*[F.avg(clean[c]).alias(f"_m{i}") for i, c in enumerate(cols)]).collect()[0]
-    fill = {c: means[f"_m{i}"] for i, c in enumerate(cols)}
-    return df.select(*[
-        F.coalesce(clean[name], F.lit(fill[name]).cast("double")).alias(name)
-        if name in fill else qcol(name)
-        for name in df.columns
-    ])
+    return _filled(df, column_means(df, columns or numeric_columns(df)), {})
+
+
+def _filled(df: DataFrame, means: dict[str, float | None], modes: dict[str, str | None]) -> DataFrame:
+    """``df`` with the gaps of the named columns filled."""
+    def value(field: T.StructField) -> Column:
+        c = qcol(field.name)
+        if field.name in means:
+            fill = F.lit(means[field.name]).cast("double")
+            return F.coalesce(_nan_to_null(c, field.dataType).cast("double"), fill)
+        return F.coalesce(c, F.lit(modes[field.name]).cast("string")) if field.name in modes else c
+
+    return df.select(*[value(f).alias(f.name) for f in df.schema.fields])
+
+
+START_CHARS = 32
 
 
 def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     """Most frequent non-null value of each column; ties go to the smallest.
 
-    Values are counted per (column, value) with a partial aggregate, so a
-    value held by a third of all rows is collapsed before the shuffle; the
-    result has one row per column. Strings compare by code point.
+    Values are counted by a 128-bit hash and their first characters, so long texts are not
+    shuffled. The winner has the highest count and, of those, the smallest first characters;
+    only if it has more characters than that, a second pass reads its text. Each count is a partial aggregate, so
+    a value held by a third of all rows is collapsed before the shuffle. Strings compare by
+    code point.
     """
     if not columns:
         return {}
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("k"), qcol(c).alias("v")) for i, c in enumerate(columns)
-    ])).alias("p")).select("p.k", "p.v").where(F.col("v").isNotNull())
-    counted = pairs.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
-    best = counted.groupBy("k").agg(
-        F.min_by("v", F.struct((-F.col("n")).alias("neg_n"), F.col("v"))).alias("mode"))
-    found = {r["k"]: r["mode"] for r in best.collect()}
-    return {c: found.get(i) for i, c in enumerate(columns)}
+    values = _cells(df, [qcol(c) for c in columns]).withColumns({
+        "start": F.left("v", F.lit(START_CHARS)), "h1": F.xxhash64("v"), "h2": F.xxhash64(F.lit(1), "v")})
+    digest = ["k", "start", "h1", "h2"]
+    counted = values.groupBy(*digest).agg(F.count("*").alias("n"))
+    best = counted.groupBy("k").agg(F.min(F.struct((-F.col("n")).alias("less"), "start")).alias("b")).collect()
+    modes = {r["k"]: r["b"]["start"] for r in best}
+    best = [r for r in best if len(modes[r["k"]]) == START_CHARS]
+    if not best:
+        return {c: modes.get(i) for i, c in enumerate(columns)}
+
+    def any_of(test) -> Column:
+        return reduce(lambda a, b: a | b, [(F.col("k") == r["k"]) & test(r["b"]) for r in best])
+
+    likely = values.where(any_of(lambda b: F.col("start") == b["start"]))
+    winners = likely.groupBy(*digest).agg(F.count("*").alias("n")).where(any_of(lambda b: F.col("n") == -b["less"]))
+    found = likely.join(winners, digest, "left_semi").groupBy("k").agg(F.min("v").alias("mode"))
+    modes |= {r["k"]: r["mode"] for r in found.collect()}
+    return {c: modes.get(i) for i, c in enumerate(columns)}
 
 
 def impute_mode(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -70,47 +125,23 @@ def impute_mode(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     Only columns that have a gap are counted; a column with no value stays
     null.
     """
-    cols = columns or text_columns(df)
-    if not cols:
-        return df
-    gaps = df.agg(*[F.count_if(qcol(c).isNull()).alias(f"_g{i}")
-                    for i, c in enumerate(cols)]).collect()[0]
-    with_gaps = [c for i, c in enumerate(cols) if gaps[f"_g{i}"] > 0]
-    fill = column_modes(df, with_gaps)
-    return df.select(*[
-        F.coalesce(qcol(name), F.lit(fill[name]).cast("string")).alias(name)
-        if name in fill else qcol(name)
-        for name in df.columns
-    ])
+    return _filled(df, {}, _modes_of_gaps(df, columns or text_columns(df)))
+
+
+def _modes_of_gaps(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
+    """Modes of the columns that have a gap."""
+    if not columns:
+        return {}
+    gaps = df.agg(*[F.count_if(qcol(c).isNull()) for c in columns]).first()
+    return column_modes(df, [c for c, n in zip(columns, gaps) if n > 0])
 
 
 def fill_gaps(df: DataFrame) -> DataFrame:
-    """Mean filling of numeric columns, then mode filling of text columns.
+    """Mean filling of numeric columns and mode filling of text columns.
 
-    Same result as ``impute_mode(impute_mean(df))`` (the two touch disjoint
-    columns), with one aggregate for the means and the text gap counts and
-    one counting job for the modes of the text columns that have gaps.
+    Same result as ``impute_mode(impute_mean(df))``, as the two touch disjoint columns.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    nums, texts = numeric_columns(df), text_columns(df)
-    if not nums and not texts:
-        return df
-    clean = {c: _nan_to_null(qcol(c), types[c]).cast("double") for c in nums}
-    stats = df.agg(
-        *[F.avg(clean[c]).alias(f"_m{i}") for i, c in enumerate(nums)],
-        *[F.count_if(qcol(c).isNull()).alias(f"_g{i}") for i, c in enumerate(texts)],
-    ).collect()[0]
-    means = {c: stats[f"_m{i}"] for i, c in enumerate(nums)}
-    modes = column_modes(df, [c for i, c in enumerate(texts) if stats[f"_g{i}"] > 0])
-    out = []
-    for name in df.columns:
-        if name in means:
-            out.append(F.coalesce(clean[name], F.lit(means[name]).cast("double")).alias(name))
-        elif name in modes:
-            out.append(F.coalesce(qcol(name), F.lit(modes[name]).cast("string")).alias(name))
-        else:
-            out.append(qcol(name))
-    return df.select(*out)
+    return _filled(df, column_means(df, numeric_columns(df)), _modes_of_gaps(df, text_columns(df)))
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -121,9 +152,11 @@ def drop_duplicates(df: DataFrame) -> DataFrame:
 def duplicates_removed(df: DataFrame) -> DataFrame:
     """One row: rows before, distinct rows after, and how many were removed.
 
-    One shuffle: rows are counted per distinct value, then summed.
+    Rows are told apart by a 128-bit hash, so 16 bytes of each go through the one shuffle.
+    Among 10^12 distinct rows, the odds that any two share a hash are about 1 in 10^14.
     """
-    per_row = df.groupBy(*[qcol(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    cells = [c for name in df.columns for c in (qcol(name), qcol(name).isNull())]  # a hash skips nulls
+    per_row = df.groupBy(F.xxhash64(*cells), F.xxhash64(F.lit(1), *cells)).agg(F.count(F.lit(1)).alias("_n"))
     return per_row.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("rows_before"),
         F.count(F.lit(1)).alias("rows_after"),
