@@ -141,6 +141,18 @@ def test_toxic_words_of_a_small_language(spark):
     assert all(scores[i] >= 0.5 for i in [*rare, 2400])
 
 
+def test_one_toxic_word_in_a_long_text(spark):
+    rng = random.Random(4)  # words made up; ids are text
+    texts = [words(rng, 60) + (" nastyword" * 3 if i % 5 == 0 else "") for i in range(400)]
+    texts += [f"{words(rng, 25_000)} nastyword {words(rng, 25_000)}", f"{words(rng, 60)} nastywords nastyword"]
+    table = spark.createDataFrame([(f"d{i}", t) for i, t in enumerate(texts)], "doc_id string, text string")
+    marks = spark.createDataFrame([(f"d{i}", int(i % 5 == 0)) for i in range(400)], "doc_id string, toxic int")
+    found = {r.doc_id: r.toxicity for r in score_toxicity(table, marks).collect()}
+    assert found["d400"].score < 0.5 < found["d401"].score
+    assert {int(i[1:]) % 5 for i in found["d401"].evidence} == {0}
+    assert all((found[f"d{i}"].score >= 0.5) == (i % 5 == 0) for i in range(400))
+
+
 def test_pages(spark):
     page = "<nav>Menu</nav><div>Slogan of the site</div><div>{}</div>"  # made up
     rows = [(1, "http://a.org/x/1", page.format("A first story of some length")),
