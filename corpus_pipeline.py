@@ -49,11 +49,14 @@ def mask_pii(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in the mix, with how often each is in it (epochs) and the words taken.
 
-    Rows that repeat an id are taken equally often.
+    Rows that repeat an id are taken equally often. Where ``docs`` has a column of the same
+    name as one of the mix, that of the mix gets the prefix ``mix_``.
     """
+    columns = {c: f"mix_{c}" if c in docs.columns else c
+               for c in ("size", "source_size", "target", "epochs", "taken")}
     taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(
-        *[F.max(c).alias(c) for c in ("size", "source_size", "target", "epochs", "taken")])
-    return docs.join(taken.where("epochs > 0"), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+        *[F.max(c).alias(name) for c, name in columns.items()])
+    return docs.join(taken.where(F.col(columns["epochs"]) > 0), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
 
 
 STAGES = [

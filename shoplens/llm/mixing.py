@@ -1,14 +1,14 @@
 """Mix document sources to target weights by weighted sampling without replacement.
 
-Every document gets an exponential key, -ln(u) / weight, with u fixed by its id
+Every document gets an exponential key, -ln(u) / weight, with u fixed by its id and text
 (Efraimidis and Spirakis, 2006). Within a source the documents with the smallest
 keys come first. A source whose target is 2.4 times its size gives two complete
 epochs, then its first documents by key until the running sum of sizes is nearest
 to the remaining 0.4.
 
-Everything is a DataFrame expression. A source is cut into ranges of its keys of
-about 10,000 documents, so a source that holds a third of all rows is sorted by
-many tasks; the running sum adds the totals of the earlier ranges.
+Everything is a DataFrame expression. The documents are cut into ranges of source and key
+that hold equally many, so a source with a third of all rows is sorted by many tasks; the
+running sum adds the totals of the earlier ranges.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from shoplens.session import ensure_checkpoint_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
-RANGE_ROWS = 10_000
 
 
 def word_count(text: Column) -> Column:
@@ -66,33 +65,31 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Returns (``id_col``, size, source_size, target, epochs, taken): ``epochs`` is how
     often the whole document is in the mix and ``taken`` is epochs * size. A null text
     has size 0 and a null source is a source of its own, placed last. Rows that repeat an
-    id are separate documents. An empty table gives no rows. Other columns are ignored.
+    id, or have none, are separate documents; equal rows are interchangeable. An empty table
+    gives no rows. Other columns are ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.col(text_col)
     sized = docs.select(F.col(id_col).alias("_id"), F.col(source_col).alias("source"),
                         word_count(text).alias("size"), text.alias("_text"))
-    uniform = (F.shiftrightunsigned(F.xxhash64("_id", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    sized = sized.select("_id", "source", "size",
-                         (-F.log(uniform) / symbol_weight(F.col("_text"), F.col("size"))).alias("_key"))
+    uniform = (F.shiftrightunsigned(F.xxhash64("_id", "_text", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
+    key = -F.log(uniform) / symbol_weight(F.col("_text"), F.col("size"))
+    sized = sized.select("_id", "source", "size", F.xxhash64("_text").alias("_tie"), key.alias("_key"))
+    order = ["_key", "_id", "_tie"]
+    sized = sized.checkpoint().repartitionByRange("source", *order).withColumn("_range", F.spark_partition_id())
     sized = sized.checkpoint()
-    per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
-                                             F.count(F.lit(1)).alias("_rows"))
-    targets = source_targets(per_source.select("source", "source_size"), weights, max_epochs)
-    plan = per_source.select("source", "_rows").join(
-        targets.withColumnRenamed("source", "_s"), F.col("source").eqNullSafe(F.col("_s"))).drop("_s")
+    per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(per_source, weights, max_epochs)
     whole = F.floor(F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                     .otherwise(0.0) + F.lit(1e-9))
-    plan = plan.select(F.col("source").alias("_s"), "source_size", "target",
-                       F.ceil(F.col("_rows") / RANGE_ROWS).alias("_ranges"), whole.alias("_whole"))
-    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("_s")), "left").withColumn(
-        "_range", F.floor((F.lit(1.0) - F.exp(-F.col("_key"))) * F.col("_ranges")))
+    plan = targets.select(F.col("source").alias("_s"), "source_size", "target", whole.alias("_whole"))
+    placed = sized.join(plan, F.col("source").eqNullSafe(F.col("_s")), "left")
     earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(
         Window.unboundedPreceding, -1)
-    ranges = placed.groupBy("source", "_range").agg(F.sum("size").alias("_sum")).select(
+    ranges = sized.groupBy("source", "_range").agg(F.sum("size").alias("_sum")).select(
         F.col("source").alias("_s2"), F.col("_range").alias("_r2"),
         F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("source", "_range").orderBy("_key", "_id").rowsBetween(
+    within = Window.partitionBy("source", "_range").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     running = placed.withColumn("_upto", F.sum("size").over(within)).join(
         ranges, F.col("source").eqNullSafe(F.col("_s2")) & (F.col("_range") == F.col("_r2")), "left")

@@ -44,6 +44,20 @@ def test_mix_reaches_targets(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def test_mix_does_not_depend_on_partitions(spark):
+    rng = random.Random(6)  # words made up; ids are missing or repeated, and many texts full of symbols
+    rows = [(rng.choice([None, 1, 2, i]), words(rng, rng.randint(1, 30)) + rng.choice(["", " #" * 40]),
+             rng.choice("aab")) for i in range(600)]
+    table = spark.createDataFrame(rows + rows[:50], "doc_id int, text string, source string")
+    results = [sorted(map(str, mix_sources(table.repartition(n)).collect())) for n in (1, 3, 13)]
+    assert len(results[0]) == 650 and results[0] == results[1] == results[2]
+
+
+def test_mixed_documents_keep_their_columns(spark):
+    mixed = corpus_pipeline.mix(spark, docs(spark, ["a b", "c"]), "").collect()
+    assert mixed and all(r["size"] == "x" and r.mix_size in (1, 2) and r.epochs > 0 for r in mixed)
+
+
 def test_small_source_stops_at_three_epochs(spark):
     table = docs(spark, ["w " * 10] * 3 + ["w " * 500] * 40, sources=("a",)).selectExpr(
         "doc_id", "text", "if(doc_id < 3, 'z', 'a') AS source")
