@@ -121,6 +121,26 @@ def near_duplicate_titles(typed: DataFrame) -> DataFrame:
     ).where(F.col("variants") >= 2)
 
 
+SCRAPE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def current_products(typed: DataFrame) -> DataFrame:
+    """One row per sku with the latest known value of every column.
+
+    Columns are chosen one by one, so a value missing in the newest row comes from an older
+    one. Rows without a real ``scraped_at`` are the oldest; of equally old values the smallest
+    counts. A partial aggregate per sku, so a sku listed very often is collapsed before the
+    shuffle.
+    """
+    scraped = F.col("scraped_at")
+    real = scraped.rlike(SCRAPE_TIME) & scraped.try_cast("timestamp_ntz").isNotNull()
+    digits = F.when(real, F.translate(scraped, "- :", "")).try_cast("bigint")  # these sort like the times
+    age = -F.coalesce(digits, F.lit(-1))
+    latest = [F.min(F.when(F.col(c).isNotNull(), F.struct(age.alias("age"), F.col(c).alias("value"))))["value"].alias(c)
+              for c in typed.columns if c != "sku"]
+    return typed.where(F.col("sku").isNotNull()).groupBy("sku").agg(*latest).select(typed.columns)
+
+
 # ---------------------------------------------------------------------------
 # Jobs over the stored catalog table
 # ---------------------------------------------------------------------------
@@ -208,6 +228,11 @@ def catalog_near_duplicate_titles(spark: SparkSession, tables_dir: str) -> DataF
     return near_duplicate_titles(typed_catalog(spark, tables_dir, "title"))
 
 
+def catalog_current_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every scraped product."""
+    return current_products(typed_catalog(spark, tables_dir))
+
+
 def catalog_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed catalog written as CSV under the session's work folder and read back."""
     out = fresh_work_dir(spark, "catalog-roundtrip") + "/catalog.csv"

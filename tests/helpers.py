@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("customers", "products", "shop_orders", "order_items", "catalog_listings",
-          "customer_batches")
+          "customer_batches", "web_orders", "web_order_items")
 
 
 def duck_connection(tables_dir: str) -> duckdb.DuckDBPyConnection:
