@@ -1,29 +1,34 @@
 """Find and remove benchmark text in documents with a generalised suffix automaton.
 
-The words of all benchmark items form one automaton. A document's words stream
-through it; after each word the state gives the longest run of words up to there
-that occurs in any item. Runs of at least ``window`` words are hits, as is a whole
-item that is shorter. Words that occur in no item end every run, so only stretches
-of known words that are long enough enter the automaton.
-
-Items are dealt into shards of bounded size. Each shard's automaton is broadcast on
-its own and the shards' findings are united per text, so a benchmark of any size works.
+The words of benchmark items form one automaton. A document's words stream through it;
+after each word it knows the longest run of words up to there that occurs in any item.
+Runs of at least ``window`` words are hits, and so is a whole item that is shorter. The
+automaton's states tell which items a run comes from. Words that occur in no item end
+every run, so only stretches of known words that are long enough enter the automaton.
+
+Items are cut into overlapping pieces and dealt into shards of bounded size. The driver
+passes on one shard of text at a time, and the tasks build its automaton. The shards'
+findings are united per text, so a benchmark of any size works; every shard after the
+first reads the documents once more.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections.abc import Iterator
+from functools import lru_cache
 from itertools import repeat
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.udf import each, text_column
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-SHARD_CHARS = 20_000_000
+SHARD_BYTES = 2_000_000  # an automaton of about 0.4 GB
+PIECE_WORDS = 50_000
 _KEEP = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 48 <= c <= 57 or 97 <= c <= 122 else 32
               for c in range(256))
 
@@ -39,21 +44,43 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[str, str]], window: int = 10):
         self.window, self.words = window, {}
         self.next, self.link, self.length = [{}], [-1], [0]
-        self.owners: dict[tuple, set[str]] = defaultdict(set)
-        shorter = set()
+        texts = []
         for item, text in items:
             ids = [self.words.setdefault(w, len(self.words) + 1) for w in normal_words(text)]
-            if not ids:
-                continue
-            size = min(window, len(ids))
-            if size < window:
-                shorter.add(size)
-            for at in range(len(ids) - size + 1):
-                self.owners[tuple(ids[at:at + size])].add(item)
+            texts.append((item, ids))
             last = 0
             for word in ids:
                 last = self._extend(last, word)
-        self.sizes = sorted(shorter) + [window]
+        self.shortest = min([window] + [len(ids) for _, ids in texts if ids])
+        self._name_items(texts)
+
+    def _name_items(self, texts: list[tuple[str, list[int]]]) -> None:
+        """Note the items of every state that stands for a window.
+
+        ``holder`` leads from any state to that of its last ``window`` words, or else to that
+        of the longest whole item it ends with, or to 0.
+        """
+        self.items: dict[int, list[str]] = {}
+        ends = {self._walk(ids) for _, ids in texts if 0 < len(ids) < self.window}
+        self.holder = [0] * len(self.next)
+        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__):
+            above = self.link[state]
+            own = state in ends or self.length[above] < self.window <= self.length[state]
+            self.holder[state] = state if own else self.holder[above]
+        for item, ids in texts:
+            state = 0
+            for at, word in enumerate(ids, 1):
+                state = self.next[state][word]
+                if at >= min(self.window, len(ids)):
+                    names = self.items.setdefault(self.holder[state], [])
+                    if not names or names[-1] != item:
+                        names.append(item)
+
+    def _walk(self, ids: list[int]) -> int:
+        state = 0
+        for word in ids:
+            state = self.next[state][word]
+        return state
 
     def _state(self, length: int, copied: int | None = None) -> int:
         self.next.append({} if copied is None else dict(self.next[copied]))
@@ -90,7 +117,7 @@ class BenchmarkIndex:
         spans: list[list[int]] = []
         items: set[str] = set()
         for first, end in edges.reshape(-1, 2).tolist():
-            if end - first >= self.sizes[0]:
+            if end - first >= self.shortest:
                 self._stream(known[first:end].tolist(), first, spans, items)
         return len(words), spans, sorted(items)
 
@@ -102,37 +129,55 @@ class BenchmarkIndex:
                 run = self.length[state]
             if word in self.next[state]:
                 state, run = self.next[state][word], run + 1
-            for size in self.sizes:
-                if size > run:
-                    break
-                found = self.owners.get(tuple(ids[at - size + 1:at + 1]))
-                if found:
-                    items |= found
-                    first = offset + at - size + 1
-                    while spans and spans[-1][1] >= first:
-                        first = min(first, spans.pop()[0])
-                    spans.append([first, offset + at + 1])
-
-
-def _shards(benchmark: DataFrame, id_col: str, text_col: str) -> list[list[tuple[str, str]]]:
-    """Benchmark items in groups of at most ``SHARD_CHARS`` characters, or one longer item."""
-    rows = benchmark.select(F.col(id_col).cast("string").alias("i"), F.coalesce(text_col, F.lit("")).alias("t"))
-    shards, filled = [[]], 0
-    for item, text in rows.toLocalIterator():
-        if filled and filled + len(text) > SHARD_CHARS:
-            shards.append([])
-            filled = 0
-        shards[-1].append(("" if item is None else item, text))
-        filled += len(text)
-    return shards
+            if run < self.shortest:
+                continue
+            # A run shorter than its state's words ends with the words of the linked state.
+            whole = run >= min(self.length[state], self.window)
+            holder = self.holder[state if whole else self.link[state]]
+            if holder:
+                first = offset + at + 1 - (run if run >= self.window else self.length[holder])
+                while spans and spans[-1][1] >= first:
+                    first = min(first, spans.pop()[0])
+                spans.append([first, offset + at + 1])
+            while holder:
+                items.update(self.items[holder])
+                holder = self.holder[self.link[holder]]
+
+
+def pieces(text: str, window: int) -> tuple[list[str]]:
+    """The words of ``text`` in pieces that together hold every window."""
+    words = normal_words(text)
+    return ([b" ".join(words[at:at + PIECE_WORDS + window - 1]).decode()
+             for at in range(0, max(len(words) - window + 1, min(len(words), 1)), PIECE_WORDS)],)
+
+
+def _shards(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Iterator[list[tuple[str, str]]]:
+    """Benchmark pieces in groups of about ``SHARD_BYTES`` bytes, one group at a time."""
+    cut = text_column(lambda: each(lambda text: pieces(text, window)), "pieces array<string>", text_col)
+    rows = benchmark.select(F.coalesce(F.col(id_col).cast("string"), F.lit("")), cut.alias("p"))
+    shard, filled = [], 0
+    for item, text in rows.select(rows[0], F.explode("p.pieces")).toLocalIterator():
+        shard.append((item, text))
+        filled += len(text.encode())
+        if filled >= SHARD_BYTES:
+            yield shard
+            shard, filled = [], 0
+    if shard:
+        yield shard
+
+
+@lru_cache(maxsize=1)
+def _index(shard: Broadcast, window: int) -> BenchmarkIndex:
+    """The automaton of a shard, kept for the next task of the same Python worker."""
+    return BenchmarkIndex(shard.value, window)
 
 
 FOUND = "n_words long, spans array<array<int>>, items array<string>"
 
 
 def _found(spark, shard: list[tuple[str, str]], window: int, text_col: str) -> Column:
-    shared = spark.sparkContext.broadcast(BenchmarkIndex(shard, window))
-    return text_column(lambda: each(shared.value.find), FOUND, text_col)
+    shared = spark.sparkContext.broadcast(shard)
+    return text_column(lambda: each(_index(shared, window).find), FOUND, text_col)
 
 
 def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, name: str = "_found",
@@ -143,18 +188,20 @@ def with_benchmark_hits(docs: DataFrame, benchmark: DataFrame, name: str = "_fou
     ``spans`` holds word ranges [first, end) covered by benchmark text and ``items`` the
     ids of the items they come from. Null and empty texts have no words and no hits; so do
     all texts when the benchmark is empty. Items with null ids count as the empty id.
+    Repeated rows are judged alike, an empty ``docs`` gives no rows, and all its columns stay
+    but one called ``name``, which is replaced.
     """
     spark = docs.sparkSession
-    shards = _shards(benchmark, item_id, item_text)
-    first = docs.withColumn(name, _found(spark, shards[0], window, text_col))
-    if len(shards) == 1:
-        return first
+    shards = _shards(benchmark, item_id, item_text, window)
+    first = docs.withColumn(name, _found(spark, next(shards, []), window, text_col))
     digest = F.sha2(F.coalesce(text_col, F.lit("")), 256)
     more = None
-    for shard in shards[1:]:
+    for shard in shards:
         part = docs.select(digest.alias("_digest"), _found(spark, shard, window, text_col).alias("r"))
         part = part.where(F.size("r.items") > 0).groupBy("_digest").agg(F.first("r").alias("r"))
         more = part if more is None else more.unionByName(part)
+    if more is None:
+        return first
     more = more.groupBy("_digest").agg(F.flatten(F.collect_list("r.spans")).alias("_spans"),
                                        F.flatten(F.collect_list("r.items")).alias("_items"))
     none = F.array().cast("array<array<int>>")
@@ -194,11 +241,15 @@ def remove_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str =
     """Cut benchmark passages out of ``text_col`` and drop rows mostly made of them.
 
     A row goes when more than ``max_covered`` of its words are hits. Other rows, also
-    those with null or empty texts, stay; texts without hits are unchanged.
+    those with null or empty texts, stay; texts without hits are unchanged. Repeated rows
+    are treated alike, an empty table gives no rows, and all columns stay.
     """
-    found = with_benchmark_hits(docs, benchmark, text_col=text_col, window=window)
+    name = "_found"
+    while name in docs.columns:
+        name = f"_{name}"
+    found = with_benchmark_hits(docs, benchmark, name, text_col, window=window)
     cut = text_column(lambda: lambda texts, spans: ((cut_spans(t, s),) for t, s in zip(texts, spans)),
-                      "text string", text_col, F.col("_found.spans"))
-    kept = found.where(hit_words() <= F.lit(max_covered) * F.col("_found.n_words"))
-    return kept.withColumn(text_col, F.when(F.size("_found.items") > 0, cut["text"])
-                           .otherwise(F.col(text_col))).drop("_found")
+                      "text string", text_col, F.col(f"{name}.spans"))
+    kept = found.where(hit_words(name) <= F.lit(max_covered) * F.col(f"{name}.n_words"))
+    return kept.withColumn(text_col, F.when(F.size(f"{name}.items") > 0, cut["text"])
+                           .otherwise(F.col(text_col))).drop(name)

@@ -96,7 +96,7 @@ def test_benchmark_text_is_removed(spark, monkeypatch):
     table = docs(spark, [clean, f"{clean} {items[0]} {clean}", items[1], None, "", f"{items[2]} {items[0]} {clean}"])
     bench = spark.createDataFrame([(i, t) for i, t in enumerate(items)] + [(None, None)], "item_id int, text string")
     for limit in (10**6, 50):  # one shard, then a shard for each item
-        monkeypatch.setattr(decontaminate, "SHARD_CHARS", limit)
+        monkeypatch.setattr(decontaminate, "SHARD_BYTES", limit)
         found = {r.doc_id: r["_found"] for r in decontaminate.with_benchmark_hits(table, bench).collect()}
         assert found[1]["spans"] == [[60, 75]] and found[1]["items"] == ["0"]
         assert found[5]["spans"] == [[0, 30]] and found[5]["items"] == ["0", "2"]
