@@ -1,10 +1,11 @@
 """Token counts of a sentencepiece BPE model by merging arrays.
 
-Texts are cut into pre-tokens, a run of spaces with the word behind it, which no
-piece crosses. The distinct pre-tokens of a batch lie in one ragged array of symbols.
-In each turn every pre-token merges its best pair, the one whose joined piece has the
-highest score (leftmost on ties), until none can merge. What is left are its tokens;
-a character that is no piece counts as its bytes.
+Texts are cut into pre-tokens, a run of spaces with the word behind it, and these again
+between characters that stand side by side in no piece, so no merge crosses a cut. That
+keeps the parts short in scripts without spaces as well. The parts of a batch lie in one
+ragged array of symbols. In each turn every part merges its best pair, the one whose
+joined piece has the highest score (leftmost on ties), until none can merge. What is left
+are its tokens; a character that is no piece counts as its bytes.
 """
 
 from __future__ import annotations
@@ -22,11 +23,17 @@ from pyspark.sql import functions as F
 from shoplens.llm.udf import text_column
 
 MARK = "▁"  # stands for a space in pieces
-LONG = 200  # symbols; merging one pair a turn suits short pre-tokens only
-REMEMBERED = 500_000
+LONG = 200  # symbols; one merge a turn would take too many turns for longer parts, such as rows of dashes
+REMEMBERED = 500_000  # pre-tokens
+REMEMBERED_CHARS = 40  # longer pre-tokens seldom return
+CHUNK_CHARS = 1_000_000
 _PRE_TOKEN = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 
 
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
+
+
 class PieceMerger:
     """Merge tables of a sentencepiece BPE model, and counts of recent pre-tokens."""
 
@@ -49,39 +56,58 @@ class PieceMerger:
         self.ranks = np.array([p[1] for p in pairs] or [0], np.int64)
         self.joined = np.array([p[2] for p in pairs] or [0], np.int64)
         self.merges = {p[0]: p[1:] for p in pairs}
+        self.beside = np.unique(np.concatenate([self._neighbours(_codes(name)) for name in names]))
         self.counts: dict[str, int] = {}
 
     def _symbol(self, text: str) -> int:
         return self.symbols.setdefault(text, len(self.symbols))
 
+    @staticmethod
+    def _neighbours(codes: np.ndarray) -> np.ndarray:
+        return codes[:-1] << 32 | codes[1:]
+
     def count_batch(self, texts: pd.Series) -> list[tuple[int, int]]:
         """(UTF-8 bytes, tokens) of every text."""
         if len(self.counts) > REMEMBERED:
             self.counts = {}
         split = [_PRE_TOKEN.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
         new = list({p for parts in split for p in parts if p not in self.counts})
-        for at in range(0, len(new), 50_000):
-            part = new[at:at + 50_000]
-            self.counts.update(zip(part, self.count(part)))
+        ends = np.cumsum([len(p) for p in new])
+        first = 0
+        while first < len(new):
+            last = 1 + int(np.searchsorted(ends, (ends[first - 1] if first else 0) + CHUNK_CHARS))
+            self.counts.update(zip(new[first:last], self.count(new[first:last])))
+            first = last
         get = self.counts.__getitem__
-        return [(len(t.encode("utf-8", "replace")), sum(map(get, parts))) for t, parts in zip(texts, split)]
+        out = [(len(t.encode("utf-8", "replace")), sum(map(get, parts))) for t, parts in zip(texts, split)]
+        for part in new:
+            if len(part) > REMEMBERED_CHARS:
+                del self.counts[part]
+        return out
 
     def count(self, tokens: list[str]) -> list[int]:
-        """Number of tokens of every pre-token."""
-        out = np.zeros(len(tokens), np.int64)
-        short = [i for i, t in enumerate(tokens) if len(t) <= LONG]
-        for i, t in enumerate(tokens):
-            if len(t) > LONG:
-                out[i] = self._count_long(t)
-        text = "".join(tokens[i] for i in short)
-        if not text:
-            return out.tolist()
-        owner = np.repeat(np.array(short), [len(tokens[i]) for i in short])
+        """Number of tokens of every pre-token, none of them empty."""
+        text = "".join(tokens)
+        codes = _codes(text)
+        starts = np.cumsum([0] + [len(t) for t in tokens[:-1]])
+        cut = np.append(True, ~np.isin(self._neighbours(codes), self.beside))
+        cut[starts] = True
+        parts = np.flatnonzero(cut)
+        sizes = np.diff(np.append(parts, len(text)))
+        counts = np.zeros(len(parts), np.int64)
+        for i in np.flatnonzero(sizes > LONG).tolist():
+            counts[i] = self._count_long(text[parts[i]:parts[i] + sizes[i]])
+        self._merge(text, np.repeat(np.arange(len(parts)), sizes), np.repeat(sizes <= LONG, sizes), counts)
+        return np.add.reduceat(counts, np.searchsorted(parts, starts)).tolist()
+
+    def _merge(self, text: str, owner: np.ndarray, chosen: np.ndarray, out: np.ndarray) -> None:
+        """Add the tokens of the ``chosen`` characters to the counts ``out`` of their parts."""
         table = {c: self.symbols.get(c, -1) for c in set(text)}
         symbol = np.fromiter(map(table.__getitem__, text), np.int64, len(text))
         size = np.ones(len(text), np.int64)
         missing = np.flatnonzero((symbol < 0) | (symbol >= self.real))
         size[missing] = [len(text[i].encode("utf-8", "replace")) for i in missing]
+        symbol, size, owner = symbol[chosen], size[chosen], owner[chosen]
         while len(symbol) > 1:
             key = np.where((owner[1:] == owner[:-1]) & (symbol[1:] >= 0) & (symbol[:-1] >= 0),
                            symbol[:-1] << 32 | np.maximum(symbol[1:], 0), -2)
@@ -95,17 +121,16 @@ class PieceMerger:
             symbol[best], size[best] = self.joined[at[best]], 1
             stay = np.ones(len(symbol), bool)
             stay[best + 1] = False
-            moving = np.zeros(len(tokens), bool)
-            moving[owner[best]] = True  # a pre-token without a merge is finished
+            moving = np.zeros(len(out), bool)
+            moving[owner[best]] = True  # a part without a merge is finished
             done = stay & ~moving[owner]
             np.add.at(out, owner[done], size[done])
             stay &= moving[owner]
             symbol, size, owner = symbol[stay], size[stay], owner[stay]
         np.add.at(out, owner, size)
-        return out.tolist()
 
     def _count_long(self, token: str) -> int:
-        """The same merges for one long pre-token, best pair first from a heap."""
+        """The same merges for one long part, best pair first from a heap."""
         symbol = [self.symbols.get(c, -1) for c in token]
         after = list(range(1, len(token) + 1))
         before = list(range(-1, len(token) - 1))
