@@ -23,26 +23,56 @@ def _recount(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until ``docs`` has no such column."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a toxicity score below one half."""
-    scored = score_toxicity(docs, read_table(spark, tables_dir, "labels"), name="_toxicity")
-    return scored.where(F.col("_toxicity.score") < 0.5).drop("_toxicity")
+    """Documents with a toxicity score below one half.
+
+    Null and empty texts have a low score and stay; repeated rows are judged alike; an empty
+    table gives no rows; all columns stay.
+    """
+    name = _unused(docs, "_toxicity")
+    scored = score_toxicity(docs, read_table(spark, tables_dir, "labels"), name=name)
+    return scored.where(F.col(f"{name}.score") < 0.5).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group; rows without an id or with the same id stay."""
-    groups = near_duplicates(docs)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates: that with the smallest id.
+
+    Null ids come last, and of rows with the same id the first in the table stays. Null and
+    empty texts are one group. An empty table gives no rows; all columns stay. ``docs`` has to
+    be a stored table: its rows are numbered by their place, which must be the same when it is
+    read again.
+    """
+    row = _unused(docs, "_row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    ranked = numbered.select("text", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                              F.col(row).alias("row")).alias("place"))
+    groups = near_duplicates(ranked, id_col="place")
+    copies = groups.where("place.row != component_id.row").select(F.col("place.row").alias(row))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without benchmark passages; those mostly made of them go."""
+    """Documents without benchmark passages; those mostly made of them go.
+
+    Null and empty texts stay; repeated rows are treated alike; an empty table gives no rows;
+    all columns stay.
+    """
     return _recount(remove_benchmark_text(docs, read_table(spark, tables_dir, "benchmark")))
 
 
 def mask_pii(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with personal data masked."""
+    """Documents with personal data masked.
+
+    Every row stays, also with a null, empty or repeated text, and so do all columns.
+    """
     return _recount(mask_personal_data(docs))
 
 
@@ -54,9 +84,10 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """
     columns = {c: f"mix_{c}" if c in docs.columns else c
                for c in ("size", "source_size", "target", "epochs", "taken")}
-    taken = mix_sources(docs).groupBy(F.col("doc_id").alias("_id")).agg(
+    key = _unused(docs, "_id")
+    taken = mix_sources(docs).groupBy(F.col("doc_id").alias(key)).agg(
         *[F.max(c).alias(name) for c, name in columns.items()])
-    return docs.join(taken.where(F.col(columns["epochs"]) > 0), F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    return docs.join(taken.where(F.col(columns["epochs"]) > 0), F.col("doc_id").eqNullSafe(F.col(key))).drop(key)
 
 
 STAGES = [
