@@ -58,6 +58,32 @@ def test_mixed_documents_keep_their_columns(spark):
     assert mixed and all(r["size"] == "x" and r.mix_size in (1, 2) and r.epochs > 0 for r in mixed)
 
 
+def test_one_row_of_each_group_stays(spark, tmp_path):
+    rng = random.Random(8)  # made-up words
+    long, other = words(rng, 80), words(rng, 80)
+    rows = [(None, long, 1), (7, long, 2), (7, long, 3), (9, long + " end", 4), (None, other, 5), (None, other, 6),
+            (3, words(rng, 80), 7), (3, words(rng, 80), 8), (4, None, 9), (5, "", 10)]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(rows, "doc_id long, text string, _row int").coalesce(1).write.parquet(path)
+    table = spark.read.parquet(path)
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(r["_row"] for r in kept.collect()) == [2, 5, 7, 8, 9]
+    assert corpus_pipeline.drop_near_duplicates(spark, table.limit(0), "").count() == 0
+
+
+def test_benchmark_stage_keeps_clashing_columns(spark, tmp_path):
+    rng = random.Random(9)  # made-up words
+    item, clean = words(rng, 12), words(rng, 40, "klmnop")
+    spark.createDataFrame([("q", item)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, clean, 1, "x"), (2, f"{clean} {item}", 1, "y"), (3, item, 1, "z"), (4, None, 1, "n")]
+    table = spark.createDataFrame(rows, "doc_id int, text string, n_chars int, _found string")
+    kept = corpus_pipeline.drop_benchmark_text(spark, table, str(tmp_path)).collect()
+    assert sorted((r.doc_id, (r.text or "").strip(), r["_found"]) for r in kept) == [
+        (1, clean, "x"), (2, clean, "y"), (4, "", "n")]
+    assert {r.doc_id: r.n_chars for r in kept}[1] == len(clean)
+
+
 def test_small_source_stops_at_three_epochs(spark):
     table = docs(spark, ["w " * 10] * 3 + ["w " * 500] * 40, sources=("a",)).selectExpr(
         "doc_id", "text", "if(doc_id < 3, 'z', 'a') AS source")
