@@ -2,19 +2,18 @@
 
 Texts are TF-IDF vectors over all their words. Words that begin alike and whose beginning
 points to toxic examples are one dimension, which also catches inflected and made-up forms;
-all ordinary words together are another, as long as the vector of their counts. So the
-length of a text counts: one chance hit in a long text hardly turns its vector.
+every other word has its own, with a tenth of the weight, as it says little about toxicity.
 
-The exact nearest examples by cosine come from an inverted index whose postings are cut into
-blocks with their largest weight: a block whose bound can't reach the best matches so far is
-skipped. The matches vote, weighted by distance, and are returned as evidence. Examples
-without a telling word all have the same vector; they are one entry that votes for as many.
+The exact nearest examples by cosine come from an inverted index of all examples, cut into
+blocks with the largest weight of every word: a block whose bound can't reach the best
+matches so far is skipped. The matches vote by their cosines and are returned as evidence.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,8 +26,13 @@ from shoplens.llm.udf import each, text_column
 from shoplens.session import ensure_checkpoint_dir
 
 BEGINNINGS = range(3, 9)  # characters; whole words count too
-BLOCK = 64
-ORDINARY = -1  # the dimension of all words without a telling beginning
+BLOCK = 2048
+TEXTS = 100  # searched together
+OFTEN = 0.1  # words in more of the examples are kept as a matrix instead of lists
+UNSEEN = -1  # the dimension of words that no example has; its weight is the last one
+ORDINARY_WEIGHT = 0.1
+DOUBT = 0.5  # the vote of a text's background: that of an example with this cosine
+STEPS = 1_000_000  # cosines are compared in steps of a millionth
 
 
 def word_counts(text: str) -> Counter:
@@ -42,94 +46,121 @@ def beginnings(words: Counter) -> set[str]:
 
 
 class Vocabulary:
-    """Finds the telling beginnings of words."""
+    """Numbers the telling beginnings of words, and then all ``words`` without one."""
 
-    def __init__(self, terms: list[str]):
-        self.ids = {term: at for at, term in enumerate(terms)}
-        self.short = {t[:BEGINNINGS[0]] for t in terms}
+    def __init__(self, telling: list[str], words: Iterable[str] = ()):
+        self.telling = {term: at for at, term in enumerate(telling)}
+        self.short = {t[:BEGINNINGS[0]] for t in telling}
+        self.words = {word: at for at, word in enumerate(words, len(telling))}
 
     def term(self, word: str) -> int:
-        """The shortest known beginning of ``word``."""
+        """The number of ``word``, or of its shortest telling beginning."""
+        if word in self.words:  # these have none
+            return self.words[word]
         if word[:BEGINNINGS[0]] in self.short:
             for size in (*BEGINNINGS, len(word)):
-                if word[:size] in self.ids:
-                    return self.ids[word[:size]]
-        return ORDINARY
+                if word[:size] in self.telling:
+                    return self.telling[word[:size]]
+        return UNSEEN
 
     def vector(self, text: str) -> dict[int, float]:
-        """Word count per term; for ordinary words, the length of the vector of their counts."""
+        """Word count per term; for unseen words, the length of the vector of their counts."""
         counts: dict[int, float] = {}
-        ordinary = 0
+        unseen = 0
         for word, n in word_counts(text).items():
             at = self.term(word)
-            if at == ORDINARY:
-                ordinary += n * n
+            if at == UNSEEN:
+                unseen += n * n
             else:
                 counts[at] = counts.get(at, 0) + n
-        return counts | ({ORDINARY: math.sqrt(ordinary)} if ordinary else {})
+        return counts | ({UNSEEN: math.sqrt(unseen)} if unseen else {})
 
 
 class NearestExamples:
     """Block-max inverted index of labelled TF-IDF vectors."""
 
-    def __init__(self, terms: list[str], idf: list[float], examples: list[tuple[int, int, dict]],
-                 background: float, nearest: int = 15, ordinary: int = 0):
-        self.vocabulary, self.idf, self.nearest = Vocabulary(terms), idf, nearest
-        self.background, self.ordinary = background, ordinary
-        self.ids = [e[0] for e in examples]
-        self.labels = np.array([e[1] for e in examples], float)
-        self.blocks = -(-len(examples) // BLOCK)
-        postings: dict[int, list] = {}
-        for at, (_, _, counts) in enumerate(examples):
-            for term, weight in self.weights(counts).items():
-                postings.setdefault(term, []).append((at, weight))
-        self.postings = {}
-        for term, found in postings.items():
-            at = np.array([p[0] for p in found])
-            weight = np.array([p[1] for p in found])
-            most = np.zeros(self.blocks)
-            np.maximum.at(most, at // BLOCK, weight)
-            self.postings[term] = (at, weight, np.searchsorted(at, np.arange(self.blocks + 1) * BLOCK), most)
-
-    def weights(self, counts: dict[int, int]) -> dict[int, float]:
+    def __init__(self, terms: list[str], idf: list[float], examples: Iterable[tuple[int, int, dict]],
+                 background: float, nearest: int = 15, words: Iterable[str] = ()):
+        self.terms, self.words, self.idf = terms, " ".join(words), np.array(idf)
+        self.background, self.nearest = background, nearest
+        found = []
+        for name, label, counts in examples:
+            at, weight = self._unit(counts)
+            heaviest = int(at[np.argmax(weight)]) if len(at) else UNSEEN
+            found.append((heaviest, len(found), name, label, at.astype(np.int32), weight.astype(np.float32)))
+        found.sort(key=lambda e: e[:2])  # blocks of examples that are alike have low bounds for others
+        self.ids = [e[2] for e in found]
+        self.labels = np.array([e[3] for e in found], float)
+        self.size = len(found)
+        term = np.concatenate([e[4] for e in found] or [np.zeros(0, np.int32)])
+        weight = np.concatenate([e[5] for e in found] or [np.zeros(0, np.float32)])
+        at = np.repeat(np.arange(self.size, dtype=np.int32), [len(e[4]) for e in found])
+        self.most = np.zeros((len(idf), -(-self.size // BLOCK)), np.float32)
+        np.maximum.at(self.most, (term, at // BLOCK), weight)
+        often = np.bincount(term, minlength=len(idf)) > OFTEN * self.size
+        self.column = np.where(often, np.cumsum(often) - 1, -1)
+        self.matrix = np.zeros((int(often.sum()), self.size), np.float32)
+        listed = ~often[term]
+        self.matrix[self.column[term[~listed]], at[~listed]] = weight[~listed]
+        order = np.argsort(term[listed], kind="stable")
+        self.at, self.weight = at[listed][order], weight[listed][order]
+        self.cuts = np.searchsorted(term[listed][order], np.arange(len(idf) + 1))
+
+    def _unit(self, counts: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of the unit TF-IDF vector, without unseen words."""
+        at = np.fromiter(counts.keys(), np.int64, len(counts))
+        weight = np.fromiter(counts.values(), float, len(counts)) * self.idf[at]
+        weight /= math.sqrt(weight @ weight) or 1.0
+        return at[at != UNSEEN], weight[at != UNSEEN]
+
+    def weights(self, counts: dict[int, float]) -> dict[int, float]:
         """Unit TF-IDF vector."""
-        raw = {t: n if t == ORDINARY else n * self.idf[t] for t, n in counts.items()}
-        size = math.sqrt(sum(w * w for w in raw.values())) or 1.0
-        return {t: w / size for t, w in raw.items()}
+        return dict(zip(*(part.tolist() for part in self._unit(counts))))
 
-    def search(self, counts: dict[int, int]) -> list[tuple[float, int]]:
+    def search(self, counts: dict[int, float]) -> list[tuple[float, int]]:
         """The nearest examples as (cosine, place), best first; the earlier one on ties."""
-        query = {t: w for t, w in self.weights(counts).items() if t in self.postings}
-        if not query:
-            return []
-        bound = sum(w * self.postings[t][3] for t, w in query.items())
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bound, kind="stable").tolist():
-            if bound[block] <= 0 or len(best) == self.nearest and bound[block] < best[-1][0] - 1e-9:
-                break
-            scores = np.zeros(BLOCK)
-            for term, weight in query.items():
-                at, own, cuts, _ = self.postings[term]
-                part = slice(cuts[block], cuts[block + 1])
-                scores[at[part] - block * BLOCK] += weight * own[part]
-            found = [(round(float(scores[i]), 9), block * BLOCK + int(i)) for i in np.flatnonzero(scores)]
-            best = sorted(best + found, key=lambda b: (-b[0], b[1]))[:self.nearest]
-        return best
-
-    def score(self, text: str) -> tuple[float, list]:
-        """Score from 0 to 1, and the ids of the three nearest examples with telling words."""
-        counts = self.vocabulary.vector(text)
-        if not counts.keys() - {ORDINARY}:
-            return self.background, []
-        found = self.search(counts)
-        near = [(cosine, self.labels[at], 1) for cosine, at in found]
-        near.append((self.weights(counts).get(ORDINARY, 0.0), self.background, self.ordinary))
-        votes = total = 0.0
-        free = self.nearest
-        for cosine, toxic, examples in sorted(near, key=lambda n: -n[0]):
-            weight = min(free, examples) / (1.001 - cosine)
-            votes, total, free = votes + weight * toxic, total + weight, free - min(free, examples)
-        return float(votes / total) if total else self.background, [self.ids[at] for _, at in found[:3]]
+        return self.search_all([counts])[0]
+
+    def search_all(self, texts: list[dict[int, float]]) -> list[list[tuple[float, int]]]:
+        """``search`` for many texts."""
+        if not self.size:
+            return [[] for _ in texts]
+        listed = np.zeros((len(texts), self.size), np.float32)
+        common = np.zeros((len(texts), len(self.matrix)), np.float32)
+        bound = np.zeros((len(texts), self.most.shape[1]))
+        for row, counts in enumerate(texts):
+            terms, weight = self._unit(counts)
+            bound[row] = weight @ self.most[terms]
+            column = self.column[terms]
+            common[row, column[column >= 0]] = weight[column >= 0]
+            terms, weight = terms[column < 0], weight[column < 0]
+            cuts = [slice(*c) for c in zip(self.cuts[terms].tolist(), self.cuts[terms + 1].tolist())]
+            if cuts:
+                own = np.concatenate([self.weight[c] for c in cuts])
+                own *= np.repeat(weight.astype(np.float32), self.cuts[terms + 1] - self.cuts[terms])
+                listed[row] = np.bincount(np.concatenate([self.at[c] for c in cuts]), own, self.size)
+        # A match is one number: its cosine in steps, then its place from the end.
+        best = np.zeros((len(texts), self.nearest), np.int64)
+        for block in range(self.most.shape[1]):
+            rows = np.flatnonzero(bound[:, block] * STEPS + 1 >= best.min(axis=1) // self.size)
+            part = slice(block * BLOCK, (block + 1) * BLOCK)
+            cosines = listed[rows, part] + common[rows] @ self.matrix[:, part]
+            matches = np.rint(cosines * STEPS).astype(np.int64) * self.size + np.arange(self.size)[::-1][part]
+            best[rows] = np.partition(np.hstack([best[rows], matches]), -self.nearest, axis=1)[:, -self.nearest:]
+        return [[(m // self.size / STEPS, self.size - 1 - m % self.size) for m in row if m >= self.size]
+                for row in np.sort(best, axis=1)[:, ::-1].tolist()]
+
+    def scorer(self) -> Callable[[pd.Series], Iterator[tuple[float, list]]]:
+        """Function from texts to their scores from 0 to 1 and the ids of their nearest examples."""
+        vocabulary = Vocabulary(self.terms, self.words.split())
+
+        def score(texts: pd.Series) -> Iterator[tuple[float, list]]:
+            for start in range(0, len(texts), TEXTS):
+                for found in self.search_all([vocabulary.vector(t) for t in texts[start:start + TEXTS]]):
+                    votes = sum(cosine * self.labels[at] for cosine, at in found) + DOUBT * self.background
+                    yield float(votes / (sum(cosine for cosine, _ in found) + DOUBT)), [self.ids[at] for _, at in found[:3]]
+
+        return score
 
 
 def _count_beginnings(batches):
@@ -141,13 +172,18 @@ def _count_beginnings(batches):
         yield pd.DataFrame({"term": terms, "clean": [found[0][t] for t in terms], "toxic": [found[1][t] for t in terms]})
 
 
+def _distinct_words(batches):
+    for batch in batches:
+        yield pd.DataFrame({"word": list(set().union(*map(word_counts, batch["text"])))})
+
+
 def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
                  max_labelled: int, least: int = 3, purity: float = 0.96, nearest: int = 5) -> NearestExamples:
-    """Index of at most ``max_labelled`` examples.
+    """Index of at most ``max_labelled`` examples, each with all its words.
 
     A telling beginning stands in ``least`` different toxic texts, so that copies of one text
     make none but a small language or topic does, and toxic ones are a ``purity`` share of
-    its examples, both classes weighted alike. Its document frequency is counted over all of
+    its examples, both classes weighted alike. Document frequencies are counted over all of
     ``docs``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -156,7 +192,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic:
-        return NearestExamples([], [], [], 0.0)
+        return NearestExamples([], [1.0], [], 0.0)
     counted = sample.select("text", "label").distinct().mapInPandas(
         _count_beginnings, "term string, clean long, toxic long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -165,35 +201,56 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
         share >= purity * (share + (F.col("clean") + 1) / max(1, n_clean))))
     known = {r["term"] for r in telling.select("term").collect()}  # bounded by the examples
     terms = sorted(t for t in known if not any(t[:size] in known for size in BEGINNINGS if size < len(t)))
+    # So are their words.
+    seen = sample.select("text").mapInPandas(_distinct_words, "word string").distinct().toArrow()["word"].to_pylist()
+    found = Vocabulary(terms)
+    words = sorted(w for w in seen if found.term(w) == UNSEEN)
+    shared = docs.sparkSession.sparkContext.broadcast((terms, " ".join(words)))
+    size = len(terms) + len(words)
+
+    def vocabulary():
+        telling, others = shared.value
+        return Vocabulary(telling, others.split())
+
+    def count_documents(batches):
+        numbers, n = vocabulary(), np.zeros(size + 1, np.int64)  # unseen words come last
+        for batch in batches:
+            for text in batch["text"]:
+                n[list(numbers.vector(text))] += 1
+        yield pd.DataFrame({"t": np.flatnonzero(n[:size]), "n": n[:size][n[:size] > 0]})
+
+    texts = docs.select(F.coalesce(text_col, F.lit("")).alias("text"))
+    counts = texts.mapInPandas(count_documents, "t int, n long").groupBy("t").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(size + 1)
+    frequency[counts["t"].to_numpy()] = counts["n"].to_numpy()
+    idf = np.log((1 + docs.count()) / (1 + frequency)) + 1
+    idf[len(terms):] *= ORDINARY_WEIGHT
 
     def vectors():
-        vocabulary = Vocabulary(terms)
-        return each(lambda text: (list(v := vocabulary.vector(text)), list(v.values())))
-
-    schema = "terms array<int>, counts array<double>"
-    seen = docs.select(text_column(vectors, schema, text_col).alias("v")).select(
-        F.explode("v.terms").alias("t")).groupBy("t").count().collect()
-    frequency = {r["t"]: r["count"] for r in seen}
-    n_docs = docs.count()
-    idf = [math.log((1 + n_docs) / (1 + frequency.get(t, 0))) + 1 for t in range(len(terms))]
-    rows = sample.select("id", "label", text_column(vectors, schema, "text").alias("v")).select(
-        "id", "label", "v.*").where(F.exists("terms", lambda t: t != ORDINARY)).orderBy("id").collect()
-    examples = [(r["id"], r["label"], dict(zip(r["terms"], r["counts"]))) for r in rows]
-    toxic, ordinary = sum(e[1] for e in examples), n_toxic + n_clean - len(examples)
-    return NearestExamples(terms, idf, examples, (n_toxic - toxic) / max(1, ordinary), nearest, ordinary)
+        numbers = vocabulary()
+        return each(lambda text: (list(v := numbers.vector(text)), list(v.values())))
+
+    vector = text_column(vectors, "terms array<int>, counts array<float>", "text")
+    rows = sample.select("id", "label", vector.alias("v")).select(
+        "id", "label", "v.*", (~F.exists("v.terms", lambda t: t < len(terms))).alias("plain")).orderBy(
+        "id", "label", F.xxhash64("terms", "counts")).toArrow()
+    plain = rows["label"].to_numpy()[rows["plain"].to_numpy()]  # without telling words
+    examples = ((name.as_py(), label.as_py(), dict(zip(own.values.to_numpy(), counts.values.to_numpy())))
+                for name, label, own, counts in zip(*(rows[c] for c in ("id", "label", "terms", "counts"))))
+    return NearestExamples(terms, idf, examples, float(plain.sum() / max(1, len(plain))), nearest, words)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, name: str = "toxicity", id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic", max_labelled: int = 20_000) -> DataFrame:
     """Add struct ``name`` (score, evidence) to every row of ``docs``.
 
-    ``evidence`` lists the ids of the nearest examples. A text without telling words, also
-    a null or empty one, gets the share of toxic examples among such texts. Without toxic
-    examples every score is 0. Ids may have any type. Repeated rows score alike; an empty
-    table gives no rows; other columns stay, but one called ``name`` is replaced.
+    ``evidence`` lists the ids of the nearest examples. The less a text is like any example,
+    the nearer its score is to the share of toxic ones among examples without telling words;
+    a null or empty text gets that share. Without toxic examples every score is 0. Ids may
+    have any type. Repeated rows score alike; an empty table gives no rows; other columns
+    stay, but one called ``name`` is replaced.
     """
     index = fit_examples(docs, labels, id_col, text_col, label_col, max_labelled)
     shared = docs.sparkSession.sparkContext.broadcast(index)
     ids = docs.schema[id_col].dataType.simpleString()
-    return docs.withColumn(name, text_column(lambda: each(shared.value.score),
-                                             f"score double, evidence array<{ids}>", text_col))
+    return docs.withColumn(name, text_column(lambda: shared.value.scorer(), f"score double, evidence array<{ids}>", text_col))

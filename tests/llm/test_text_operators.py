@@ -7,6 +7,7 @@ import pytest
 
 import corpus_pipeline
 from shoplens.llm import decontaminate, queries
+from shoplens.llm.labelled import held_out
 from shoplens.llm.license_scan import known_licenses, scan_licenses
 from shoplens.llm.mixing import mix_sources
 from shoplens.llm.page_text import extract_pages
@@ -193,6 +194,17 @@ def test_one_toxic_word_in_a_long_text(spark):
     assert all((found[f"d{i}"].score >= 0.5) == (i % 5 == 0) for i in range(400))
 
 
+def test_ordinary_words_find_the_examples_that_share_them(spark):
+    rng = random.Random(8)  # words made up
+    texts = [words(rng, 40) + (" nastyword" if i % 4 == 0 else "") for i in range(200)]
+    table = docs(spark, texts + [" ".join(reversed(texts[i].split())) for i in (1, 2, 3)])
+    marks = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], LABELS)
+    found = {r.doc_id: r.toxicity for r in score_toxicity(table, marks).collect()}
+    learned = {r.doc_id for r in table.where(~held_out("doc_id")).collect()}
+    pairs = [(200 + n, i) for n, i in enumerate((1, 2, 3)) if i in learned]
+    assert pairs and all(found[copy].evidence[0] == i and found[copy].score < 0.5 for copy, i in pairs)
+
+
 def test_pages(spark):
     page = "<nav>Menu</nav><div>Slogan of the site</div><div>{}</div>"  # made up
     rows = [(1, "http://a.org/x/1", page.format("A first story of some length")),
