@@ -4,16 +4,17 @@ Texts are TF-IDF vectors over all their words. Words that begin alike and whose
 points to toxic examples are one dimension, which also catches inflected and made-up forms;
 every other word has its own, with a tenth of the weight, as it says little about toxicity.
 
-The exact nearest examples by cosine come from an inverted index of all examples, cut into
-blocks with the largest weight of every word: a block whose bound can't reach the best
-matches so far is skipped. The matches vote by their cosines and are returned as evidence.
+The exact nearest examples by cosine come from an inverted index of all examples. They vote
+by their cosines and are returned as evidence.
 """
 
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -26,9 +27,9 @@ from shoplens.llm.udf import each, text_column
 from shoplens.session import ensure_checkpoint_dir
 
 BEGINNINGS = range(3, 9)  # characters; whole words count too
-BLOCK = 2048
+GROUP = 64  # examples whose best cosine is taken first
 TEXTS = 100  # searched together
-OFTEN = 0.1  # words in more of the examples are kept as a matrix instead of lists
+OFTEN = 0.05  # words in more of the examples are kept as a matrix instead of lists
 UNSEEN = -1  # the dimension of words that no example has; its weight is the last one
 ORDINARY_WEIGHT = 0.1
 DOUBT = 0.5  # the vote of a text's background: that of an example with this cosine
@@ -53,10 +54,8 @@ class Vocabulary:
         self.short = {t[:BEGINNINGS[0]] for t in telling}
         self.words = {word: at for at, word in enumerate(words, len(telling))}
 
-    def term(self, word: str) -> int:
-        """The number of ``word``, or of its shortest telling beginning."""
-        if word in self.words:  # these have none
-            return self.words[word]
+    def beginning(self, word: str) -> int:
+        """The number of the shortest telling beginning of ``word``."""
         if word[:BEGINNINGS[0]] in self.short:
             for size in (*BEGINNINGS, len(word)):
                 if word[:size] in self.telling:
@@ -68,48 +67,64 @@ class Vocabulary:
         counts: dict[int, float] = {}
         unseen = 0
         for word, n in word_counts(text).items():
-            at = self.term(word)
-            if at == UNSEEN:
-                unseen += n * n
-            else:
+            if (at := self.words.get(word)) is not None:
+                counts[at] = n
+            elif (at := self.beginning(word)) != UNSEEN:
                 counts[at] = counts.get(at, 0) + n
+            else:
+                unseen += n * n
         return counts | ({UNSEEN: math.sqrt(unseen)} if unseen else {})
 
 
 class NearestExamples:
-    """Block-max inverted index of labelled TF-IDF vectors."""
+    """Inverted index of labelled TF-IDF vectors.
+
+    It goes to every executor, so it holds word counts in the smallest type that fits them;
+    weights are worked out from them in the search.
+    """
 
     def __init__(self, terms: list[str], idf: list[float], examples: Iterable[tuple[int, int, dict]],
                  background: float, nearest: int = 15, words: Iterable[str] = ()):
         self.terms, self.words, self.idf = terms, " ".join(words), np.array(idf)
         self.background, self.nearest = background, nearest
-        found = []
+        self.ids: list = []
+        labels, lengths, sizes, found, counted = array("d"), array("d"), array("i"), array("i"), array("i")
         for name, label, counts in examples:
-            at, weight = self._unit(counts)
-            heaviest = int(at[np.argmax(weight)]) if len(at) else UNSEEN
-            found.append((heaviest, len(found), name, label, at.astype(np.int32), weight.astype(np.float32)))
-        found.sort(key=lambda e: e[:2])  # blocks of examples that are alike have low bounds for others
-        self.ids = [e[2] for e in found]
-        self.labels = np.array([e[3] for e in found], float)
-        self.size = len(found)
-        term = np.concatenate([e[4] for e in found] or [np.zeros(0, np.int32)])
-        weight = np.concatenate([e[5] for e in found] or [np.zeros(0, np.float32)])
-        at = np.repeat(np.arange(self.size, dtype=np.int32), [len(e[4]) for e in found])
-        self.most = np.zeros((len(idf), -(-self.size // BLOCK)), np.float32)
-        np.maximum.at(self.most, (term, at // BLOCK), weight)
-        often = np.bincount(term, minlength=len(idf)) > OFTEN * self.size
-        self.column = np.where(often, np.cumsum(often) - 1, -1)
-        self.matrix = np.zeros((int(often.sum()), self.size), np.float32)
-        listed = ~often[term]
-        self.matrix[self.column[term[~listed]], at[~listed]] = weight[~listed]
-        order = np.argsort(term[listed], kind="stable")
-        self.at, self.weight = at[listed][order], weight[listed][order]
-        self.cuts = np.searchsorted(term[listed][order], np.arange(len(idf) + 1))
+            _, weight = self._weighted(counts)
+            self.ids.append(name)
+            labels.append(label)
+            lengths.append(math.sqrt(weight @ weight) or 1.0)
+            sizes.append(len(counts))
+            found.extend(counts)
+            counted.extend(counts.values())
+        self.size, self.labels = len(self.ids), np.array(labels)
+        self.scale = (1 / np.array(lengths)).astype(np.float32)
+        term, count = np.asarray(found), np.asarray(counted)
+        order = np.argsort(term, kind="stable")
+        self.at = np.repeat(np.arange(self.size, dtype=np.min_scalar_type(self.size)), sizes)[order]
+        self.count = count.astype(np.min_scalar_type(count.max(initial=0)))[order]
+        self.cuts = np.searchsorted(term[order], np.arange(len(idf) + 1, dtype=term.dtype)).astype(np.int32)
+
+    @cached_property
+    def often(self) -> tuple[np.ndarray, np.ndarray]:
+        """The column of every term in many examples, else -1, and their counts as a matrix."""
+        terms = np.flatnonzero(np.diff(self.cuts) > OFTEN * self.size)
+        column = np.full(len(self.idf), -1)
+        column[terms] = np.arange(len(terms))
+        matrix = np.zeros((len(terms), self.size), np.float32)
+        for row, term in zip(matrix, terms):
+            part = slice(self.cuts[term], self.cuts[term + 1])
+            row[self.at[part]] = self.count[part]
+        return column, matrix
+
+    def _weighted(self, counts: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+        """Terms and weights of the TF-IDF vector."""
+        at = np.fromiter(counts, np.int64, len(counts))
+        return at, np.fromiter(counts.values(), float, len(counts)) * self.idf[at]
 
     def _unit(self, counts: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
         """Terms and weights of the unit TF-IDF vector, without unseen words."""
-        at = np.fromiter(counts.keys(), np.int64, len(counts))
-        weight = np.fromiter(counts.values(), float, len(counts)) * self.idf[at]
+        at, weight = self._weighted(counts)
         weight /= math.sqrt(weight @ weight) or 1.0
         return at[at != UNSEEN], weight[at != UNSEEN]
 
@@ -125,30 +140,34 @@ class NearestExamples:
         """``search`` for many texts."""
         if not self.size:
             return [[] for _ in texts]
-        listed = np.zeros((len(texts), self.size), np.float32)
-        common = np.zeros((len(texts), len(self.matrix)), np.float32)
-        bound = np.zeros((len(texts), self.most.shape[1]))
+        columns, matrix = self.often
+        cosines = np.zeros((len(texts), GROUP * max(self.nearest, -(-self.size // GROUP))), np.float32)
+        common = np.zeros((len(texts), len(matrix)), np.float32)
         for row, counts in enumerate(texts):
             terms, weight = self._unit(counts)
-            bound[row] = weight @ self.most[terms]
-            column = self.column[terms]
+            weight *= self.idf[terms]
+            column = columns[terms]
             common[row, column[column >= 0]] = weight[column >= 0]
             terms, weight = terms[column < 0], weight[column < 0]
-            cuts = [slice(*c) for c in zip(self.cuts[terms].tolist(), self.cuts[terms + 1].tolist())]
-            if cuts:
-                own = np.concatenate([self.weight[c] for c in cuts])
-                own *= np.repeat(weight.astype(np.float32), self.cuts[terms + 1] - self.cuts[terms])
-                listed[row] = np.bincount(np.concatenate([self.at[c] for c in cuts]), own, self.size)
-        # A match is one number: its cosine in steps, then its place from the end.
-        best = np.zeros((len(texts), self.nearest), np.int64)
-        for block in range(self.most.shape[1]):
-            rows = np.flatnonzero(bound[:, block] * STEPS + 1 >= best.min(axis=1) // self.size)
-            part = slice(block * BLOCK, (block + 1) * BLOCK)
-            cosines = listed[rows, part] + common[rows] @ self.matrix[:, part]
-            matches = np.rint(cosines * STEPS).astype(np.int64) * self.size + np.arange(self.size)[::-1][part]
-            best[rows] = np.partition(np.hstack([best[rows], matches]), -self.nearest, axis=1)[:, -self.nearest:]
-        return [[(m // self.size / STEPS, self.size - 1 - m % self.size) for m in row if m >= self.size]
-                for row in np.sort(best, axis=1)[:, ::-1].tolist()]
+            starts, ends = self.cuts[terms], self.cuts[terms + 1]
+            parts = [slice(*c) for c in zip(starts.tolist(), ends.tolist())]
+            if parts:
+                own = np.repeat(weight, ends - starts)
+                own *= np.concatenate([self.count[p] for p in parts])
+                cosines[row, :self.size] = np.bincount(np.concatenate([self.at[p] for p in parts]), own, self.size)
+        cosines[:, :self.size] += common @ matrix
+        cosines[:, :self.size] *= self.scale
+        # The best of as many groups as matches are wanted: no match is below the least of them.
+        best = cosines.reshape(len(texts), -1, GROUP).max(axis=2)
+        least = np.partition(best, -self.nearest, axis=1)[:, -self.nearest]
+        return [self._best(*found) for found in zip(cosines, np.maximum(least - 1 / STEPS, 0.1 / STEPS))]
+
+    def _best(self, cosines: np.ndarray, least: float) -> list[tuple[float, int]]:
+        """The nearest of the examples with a cosine of ``least`` or more."""
+        places = np.flatnonzero(cosines >= least)
+        steps = np.rint(cosines[places] * STEPS)
+        order = np.argsort(-steps, kind="stable")[:self.nearest]
+        return [(step / STEPS, at) for step, at in zip(steps[order].tolist(), places[order].tolist()) if step]
 
     def scorer(self) -> Callable[[pd.Series], Iterator[tuple[float, list]]]:
         """Function from texts to their scores from 0 to 1 and the ids of their nearest examples."""
@@ -204,7 +223,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     # So are their words.
     seen = sample.select("text").mapInPandas(_distinct_words, "word string").distinct().toArrow()["word"].to_pylist()
     found = Vocabulary(terms)
-    words = sorted(w for w in seen if found.term(w) == UNSEEN)
+    words = sorted(w for w in seen if found.beginning(w) == UNSEEN)
     shared = docs.sparkSession.sparkContext.broadcast((terms, " ".join(words)))
     size = len(terms) + len(words)
 
@@ -230,12 +249,12 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
         numbers = vocabulary()
         return each(lambda text: (list(v := numbers.vector(text)), list(v.values())))
 
-    vector = text_column(vectors, "terms array<int>, counts array<float>", "text")
+    vector = text_column(vectors, "terms array<int>, counts array<int>", "text")
     rows = sample.select("id", "label", vector.alias("v")).select(
         "id", "label", "v.*", (~F.exists("v.terms", lambda t: t < len(terms))).alias("plain")).orderBy(
         "id", "label", F.xxhash64("terms", "counts")).toArrow()
     plain = rows["label"].to_numpy()[rows["plain"].to_numpy()]  # without telling words
-    examples = ((name.as_py(), label.as_py(), dict(zip(own.values.to_numpy(), counts.values.to_numpy())))
+    examples = ((name.as_py(), label.as_py(), dict(zip(own.values.to_numpy().tolist(), counts.values.to_numpy().tolist())))
                 for name, label, own, counts in zip(*(rows[c] for c in ("id", "label", "terms", "counts"))))
     return NearestExamples(terms, idf, examples, float(plain.sum() / max(1, len(plain))), nearest, words)
 

@@ -1,6 +1,7 @@
 """Per-text functions against brute-force versions, on texts made up for the tests."""
 
 import os
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -172,6 +173,14 @@ def test_nearest_examples_are_exact():
         assert np.allclose([-s for s, _ in index.search(counts)], want, atol=1e-5)
 
 
+def test_index_of_examples_is_small():
+    rng = random.Random(5)
+    examples = [(i, i % 2, {t: 1 for t in rng.sample(range(20_000), 100)}) for i in range(3000)]
+    index = NearestExamples(["a"], [1.0] * 20_001, examples, 0.1)
+    assert len(pickle.dumps(index)) < 5 * 3000 * 100
+    assert index.search(examples[7][2])[0][0] == 1.0
+
+
 def test_tree_rules_are_paths():
     tree = ("Tree\n  If (feature 0 <= 1.5)\n   If (feature 1 <= 2.0)\n    Predict: 0.0\n   Else (feature 1 > 2.0)\n"
             "    Predict: 1.0\n  Else (feature 0 > 1.5)\n   Predict: 1.0\n")
