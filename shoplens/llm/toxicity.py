@@ -29,7 +29,7 @@ from shoplens.session import ensure_checkpoint_dir
 BEGINNINGS = range(3, 9)  # characters; whole words count too
 GROUP = 64  # examples whose best cosine is taken first
 TEXTS = 100  # searched together
-OFTEN = 0.05  # words in more of the examples are kept as a matrix instead of lists
+OFTEN = 0.1  # words in more of the examples are kept as a matrix instead of lists
 UNSEEN = -1  # the dimension of words that no example has; its weight is the last one
 ORDINARY_WEIGHT = 0.1
 DOUBT = 0.5  # the vote of a text's background: that of an example with this cosine
@@ -84,8 +84,8 @@ class NearestExamples:
     """
 
     def __init__(self, terms: list[str], idf: list[float], examples: Iterable[tuple[int, int, dict]],
-                 background: float, nearest: int = 15, words: Iterable[str] = ()):
-        self.terms, self.words, self.idf = terms, " ".join(words), np.array(idf)
+                 background: float, nearest: int = 15, words: str = ""):
+        self.terms, self.words, self.idf = terms, words, np.array(idf)
         self.background, self.nearest = background, nearest
         self.ids: list = []
         labels, lengths, sizes, found, counted = array("d"), array("d"), array("i"), array("i"), array("i")
@@ -220,12 +220,13 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
         share >= purity * (share + (F.col("clean") + 1) / max(1, n_clean))))
     known = {r["term"] for r in telling.select("term").collect()}  # bounded by the examples
     terms = sorted(t for t in known if not any(t[:size] in known for size in BEGINNINGS if size < len(t)))
-    # So are their words.
-    seen = sample.select("text").mapInPandas(_distinct_words, "word string").distinct().toArrow()["word"].to_pylist()
+    # So are their words, which are kept as one string: a list of them takes ten times the memory.
+    seen = sample.select("text").mapInPandas(_distinct_words, "word string").distinct().toArrow()["word"]
     found = Vocabulary(terms)
-    words = sorted(w for w in seen if found.beginning(w) == UNSEEN)
-    shared = docs.sparkSession.sparkContext.broadcast((terms, " ".join(words)))
-    size = len(terms) + len(words)
+    words = " ".join(sorted(w for w in seen.to_pylist() if found.beginning(w) == UNSEEN))
+    del seen
+    shared = docs.sparkSession.sparkContext.broadcast((terms, words))
+    size = len(terms) + len(words.split())
 
     def vocabulary():
         telling, others = shared.value
@@ -253,6 +254,7 @@ def fit_examples(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str,
     rows = sample.select("id", "label", vector.alias("v")).select(
         "id", "label", "v.*", (~F.exists("v.terms", lambda t: t < len(terms))).alias("plain")).orderBy(
         "id", "label", F.xxhash64("terms", "counts")).toArrow()
+    shared.destroy()
     plain = rows["label"].to_numpy()[rows["plain"].to_numpy()]  # without telling words
     examples = ((name.as_py(), label.as_py(), dict(zip(own.values.to_numpy().tolist(), counts.values.to_numpy().tolist())))
                 for name, label, own, counts in zip(*(rows[c] for c in ("id", "label", "terms", "counts"))))

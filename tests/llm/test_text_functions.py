@@ -4,6 +4,7 @@ import os
 import pickle
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -181,6 +182,16 @@ def test_index_of_examples_is_small():
     assert index.search(examples[7][2])[0][0] == 1.0
 
 
+def test_building_the_index_takes_little_memory():
+    rng = random.Random(6)
+    terms = [rng.sample(range(20_000), 200) for _ in range(2000)]
+    tracemalloc.start()
+    NearestExamples(["a"], [1.0] * 20_001, ((i, i % 2, dict.fromkeys(t, 1)) for i, t in enumerate(terms)), 0.1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 34 * 2000 * 200
+
+
 def test_tree_rules_are_paths():
     tree = ("Tree\n  If (feature 0 <= 1.5)\n   If (feature 1 <= 2.0)\n    Predict: 0.0\n   Else (feature 1 > 2.0)\n"
             "    Predict: 1.0\n  Else (feature 0 > 1.5)\n   Predict: 1.0\n")
